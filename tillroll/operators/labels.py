@@ -101,12 +101,12 @@ def linked_return_gaps(clean: DataFrame, bucket_days: int = 30, within_days: flo
     local = ev.withColumn("_in_bucket", F.last("_sale", ignorenulls=True).over(w))
 
     # Latest sale of each bucket (ties: smallest InvoiceNo), carried forward
-    # over the pair's buckets: one row per pair and bucket.
+    # over the pair's buckets: one row per pair and bucket with any line, so
+    # a return whose bucket has no sale still sees earlier buckets.
     newest_first = F.struct(F.negative(epoch_seconds("InvoiceDate")), F.col("InvoiceNo"))
-    best_at_max = (named.where(~F.col("IsReturn"))
-                   .withColumn("_b", _bucket("InvoiceDate", bucket_days))
-                   .groupBy(*PAIR, "_b")
-                   .agg(F.min_by(sale_struct, newest_first).alias("_best")))
+    is_sale = ~F.col("IsReturn")
+    best_at_max = ev.groupBy(*PAIR, "_b").agg(
+        F.min_by(F.when(is_sale, sale_struct), F.when(is_sale, newest_first)).alias("_best"))
     wb = (Window.partitionBy(*PAIR).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
     carried = best_at_max.select(
         *PAIR, "_b",
