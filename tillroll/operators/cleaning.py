@@ -49,7 +49,8 @@ def has_positive_price(price: str = "unit_price"):
 
 def clean_lines(invoice_lines: DataFrame,
                 anonymous: str = "fill",
-                placeholder: str = NO_DESCRIPTION) -> DataFrame:
+                placeholder: str = NO_DESCRIPTION,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean typed invoice lines into the ten-column line table plus line_id.
 
     * drop lines whose unit price is null or not positive;
@@ -58,6 +59,9 @@ def clean_lines(invoice_lines: DataFrame,
       (``anonymous="drop"`` removes them instead);
     * ``IsReturn`` marks credit notes (upper-case ``C`` prefix);
     * ``TotalPrice`` is the signed line value.
+
+    ``keep`` names raw columns (such as ``loaded_at``) to carry along after
+    the clean columns.
     """
     kept = invoice_lines.where(has_positive_price("unit_price"))
     customer = customer_key("customer_id")
@@ -78,6 +82,7 @@ def clean_lines(invoice_lines: DataFrame,
         F.col("country").alias("Country"),
         is_credit_note("invoice_no").alias("IsReturn"),
         (F.col("quantity") * F.col("unit_price")).alias("TotalPrice"),
+        *[F.col(c) for c in keep],
     )
 
 
