@@ -112,6 +112,24 @@ def fill_with_median(df: DataFrame, column: str, median_of: str | None = None) -
               .drop("_median"))
 
 
+def orders_with_history(clean: DataFrame, cheap_below: float = 1.0) -> DataFrame:
+    """The order table before the Recency median fill (Recency may be null).
+
+    History depends only on each customer's own orders, so this table can be
+    rebuilt per customer group and still equal a full build.
+    """
+    orders = basket_rollup(clean, cheap_below)
+    orders = orders.withColumns(calendar_features("InvoiceDate"))
+    hist = customer_history(orders)
+    hist = hist.withColumns({
+        "Recency": whole_days_between("PrevDate", "InvoiceDate").cast("double"),
+        "AbsBasketSize": F.abs("BasketSize"),
+        "AbsTotalValue": F.abs("TotalValue"),
+    })
+    hist = hist.withColumn("Diversity", safe_ratio("UniqueProducts", "AbsBasketSize"))
+    return hist.select(*ORDER_COLUMNS)
+
+
 def order_features(clean: DataFrame, cheap_below: float = 1.0,
                    materialize: bool = True) -> DataFrame:
     """Clean lines -> the 25-column order table (see ``ORDER_COLUMNS``).
@@ -121,20 +139,11 @@ def order_features(clean: DataFrame, cheap_below: float = 1.0,
     Recency median and the final projection both read them; without it the
     plan stays lazy and the history is computed twice.
     """
-    orders = basket_rollup(clean, cheap_below)
-    orders = orders.withColumns(calendar_features("InvoiceDate"))
-    hist = customer_history(orders)
-    hist = hist.withColumn("Recency", whole_days_between("PrevDate", "InvoiceDate").cast("double"))
+    hist = orders_with_history(clean, cheap_below)
     if materialize:
         ensure_checkpoint_dir(hist.sparkSession)
         hist = hist.checkpoint(eager=True)
-    hist = fill_with_median(hist, "Recency")
-    hist = hist.withColumns({
-        "AbsBasketSize": F.abs("BasketSize"),
-        "AbsTotalValue": F.abs("TotalValue"),
-    })
-    hist = hist.withColumn("Diversity", safe_ratio("UniqueProducts", "AbsBasketSize"))
-    return hist.select(*ORDER_COLUMNS)
+    return fill_with_median(hist, "Recency").select(*ORDER_COLUMNS)
 
 
 def raw_recency(orders: DataFrame) -> DataFrame:
