@@ -43,8 +43,15 @@ def raw_lines(invoice_lines: DataFrame, keep_line_id: bool = False) -> DataFrame
 
 
 def has_positive_price(price: str = "unit_price"):
-    """Cleaning's only row filter; a null price fails it."""
-    return F.coalesce(F.col(price) > 0, F.lit(False))
+    """Cleaning's only row filter. A null price fails it, because a null
+    predicate drops the row; kept as a bare comparison so that the filter
+    is pushed down to the Parquet scan."""
+    return F.col(price) > 0
+
+
+def lacks_positive_price(price: str = "unit_price"):
+    """Exact complement of :func:`has_positive_price` (also pushable)."""
+    return F.col(price).isNull() | (F.col(price) <= 0)
 
 
 def clean_lines(invoice_lines: DataFrame,
@@ -102,6 +109,6 @@ def rejected_price_lines(invoice_lines: DataFrame) -> DataFrame:
              .when(inv.startswith("A"), "adjustment")
              .when(F.col("quantity") < 0, "stock_adjustment")
              .otherwise("sale"))
-    return (invoice_lines.where(~has_positive_price("unit_price"))
+    return (invoice_lines.where(lacks_positive_price("unit_price"))
             .select("line_id", "invoice_no", "stock_code", "quantity", "unit_price",
                     "customer_id", reason.alias("reason"), kind.alias("kind")))
