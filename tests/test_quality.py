@@ -77,3 +77,19 @@ def test_percent_display(spark):
     shown = {r.metric: (r.raw, r.clean) for r in quality.format_percent_metrics(rep).collect()}
     assert shown["customerid_missing_pct"] == ("24.93%", "0.00%")
     assert shown["isreturn_true_pct"] == (None, "1.72%")
+
+
+def test_csv_round_trip_keeps_quotes_blanks_and_nulls(spark, scratch):
+    from tests.helpers import T, lines_df, same_rows
+    from tillroll.operators.cleaning import clean_lines
+    from tillroll.sources.csv import read_clean_csv, write_csv
+    rows = [
+        (1, "100", "A", '7" FRAME, RED', 2, T(2011, 1, 3, 10), 1.5, "1", "UK", T(2011, 1, 3)),
+        (2, "101", "B", " LEADING AND TRAILING ", 1, None, 2.0, None, "Côte d'Ivoire",
+         T(2011, 1, 3)),
+        (3, "102", "C", "LINE\nBREAK", 3, T(2011, 1, 4, 9, 30), 0.5, "2.0", "FR", T(2011, 1, 4)),
+    ]
+    clean = clean_lines(lines_df(spark, rows))
+    write_csv(clean, f"{scratch}/csv")
+    back = read_clean_csv(spark, f"{scratch}/csv")
+    assert same_rows(back.collect(), clean.collect())

@@ -91,3 +91,13 @@ SELECT InvoiceNo, CustomerID, Country, BasketSize, UniqueProducts, AvgPrice, Max
        PrevDate, COALESCE(gap, (SELECT median(gap) FROM g)) AS Recency,
        CAST(abs(BasketSize) AS BIGINT) AS AbsBasketSize, abs(TotalValue) AS AbsTotalValue
 FROM g""")
+
+
+def export_clean_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean lines as headed CSV (one file per partition, written in
+    parallel) and read them back with their types."""
+    from tillroll.session import job_dir
+    from tillroll.sources.csv import read_clean_csv, write_csv
+    path = f"{job_dir(spark, 'clean_lines_csv')}/csv"
+    write_csv(clean_lines_of(spark, data_dir), path)
+    return read_clean_csv(spark, path)

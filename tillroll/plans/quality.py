@@ -153,3 +153,20 @@ SELECT column_name, COUNT(x) AS count, AVG(x) AS mean,
        MIN(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
        quantile_cont(x, 0.75) AS p75, MAX(x) AS max
 FROM v GROUP BY column_name"""
+
+
+def quality_report_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison as people read it: percentages shown as ``24.93%``."""
+    lines = tables.invoice_lines(spark, data_dir)
+    report = quality_report(raw_lines(lines), clean_lines(lines).select(*CLEAN_FIELD_NAMES))
+    return quality.format_percent_metrics(report)
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profiles of raw and clean lines in one table (stage first)."""
+    lines = tables.invoice_lines(spark, data_dir)
+    raw = profiling.profile_columns(raw_lines(lines)).withColumn("stage", F.lit("raw"))
+    clean = profiling.profile_columns(clean_lines(lines).select(*CLEAN_FIELD_NAMES)) \
+        .withColumn("stage", F.lit("clean"))
+    both = raw.unionByName(clean)
+    return both.select("stage", *[c for c in both.columns if c != "stage"])
