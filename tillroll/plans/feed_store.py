@@ -3,6 +3,11 @@
 Ingesting is idempotent: rows whose (feed_file, row_num) is already stored,
 in either table, are skipped, so a re-run or a redelivered file adds
 nothing twice. Batch and streaming ingestion share this store.
+
+Both tables are partitioned by a hash bucket of ``feed_file``. A delivery
+only compares itself with the stored keys of its own buckets, so a
+streaming batch of one file reads a small slice of the store instead of
+all of it.
 """
 
 from __future__ import annotations
@@ -19,12 +24,14 @@ TYPED_SCHEMA = ("feed_file string, row_num bigint, invoice_no string, stock_code
                 "description string, quantity bigint, invoice_date timestamp_ntz, "
                 "unit_price double, customer_id string, country string")
 QUARANTINE_SCHEMA = "feed_file string, row_num bigint, bad_fields string, raw_line string"
+BUCKET = "feed_bucket"
 
 
 @dataclass
 class FeedStore:
     spark: SparkSession
     root: str
+    buckets: int = 256
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "FeedStore":
@@ -38,33 +45,53 @@ class FeedStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("feed_file"), F.lit(self.buckets))
+
     def _read(self, path: str, schema: str) -> DataFrame:
         if path_exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
+        return self.spark.createDataFrame([], f"{schema}, {BUCKET} int")
 
     def lines(self) -> DataFrame:
         """Valid typed lines stored so far."""
-        return self._read(self.lines_path, TYPED_SCHEMA)
+        return self._read(self.lines_path, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Quarantined rows stored so far."""
-        return self._read(self.quarantine_path, QUARANTINE_SCHEMA)
-
-    def stored_keys(self) -> DataFrame:
-        return (self.lines().select(*FEED_KEYS)
-                .unionByName(self.quarantine().select(*FEED_KEYS)))
+        return self._read(self.quarantine_path, QUARANTINE_SCHEMA).select(
+            *FEED_KEYS, "bad_fields", "raw_line")
+
+    def stored_keys(self, buckets: list[int] | None = None) -> DataFrame:
+        """Stored (feed_file, row_num) keys, optionally of some buckets only
+        (a partition filter, so other buckets are not read)."""
+        parts = []
+        for path, schema in ((self.lines_path, TYPED_SCHEMA),
+                             (self.quarantine_path, QUARANTINE_SCHEMA)):
+            df = self._read(path, schema)
+            if buckets is not None:
+                df = df.where(F.col(BUCKET).isin(buckets))
+            parts.append(df.select(*FEED_KEYS))
+        return parts[0].unionByName(parts[1])
 
     def ingest(self, feed_rows: DataFrame) -> None:
         """Append the new rows of a delivery: valid ones to the lines table,
-        failing ones to the quarantine. Two Spark write jobs."""
-        fresh = distinct_rows(feed_rows).join(self.stored_keys(), FEED_KEYS, "left_anti")
-        parsed = parse_feed(fresh).persist()
+        failing ones to the quarantine. The delivery's bucket list has at
+        most ``buckets`` entries, so collecting it is bounded."""
+        rows = distinct_rows(feed_rows).withColumn(BUCKET, self._bucket()).persist()
         try:
-            (parsed.where(F.col("bad_fields").isNull()).select(*TYPED_COLUMNS)
-             .write.mode("append").parquet(self.lines_path))
-            (parsed.where(F.col("bad_fields").isNotNull())
-             .select(*FEED_KEYS, "bad_fields", "raw_line")
-             .write.mode("append").parquet(self.quarantine_path))
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            fresh = rows.join(self.stored_keys(touched), FEED_KEYS, "left_anti")
+            parsed = parse_feed(fresh).withColumn(BUCKET, self._bucket()).persist()
+            try:
+                (parsed.where(F.col("bad_fields").isNull()).select(*TYPED_COLUMNS, BUCKET)
+                 .write.mode("append").partitionBy(BUCKET).parquet(self.lines_path))
+                (parsed.where(F.col("bad_fields").isNotNull())
+                 .select(*FEED_KEYS, "bad_fields", "raw_line", BUCKET)
+                 .write.mode("append").partitionBy(BUCKET).parquet(self.quarantine_path))
+            finally:
+                parsed.unpersist()
         finally:
-            parsed.unpersist()
+            rows.unpersist()
