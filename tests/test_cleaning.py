@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tests.helpers import T, lines_df
 from tillroll.operators.cleaning import CLEAN_COLUMNS, clean_lines, rejected_price_lines

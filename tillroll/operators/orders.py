@@ -112,14 +112,27 @@ def fill_with_median(df: DataFrame, column: str, median_of: str | None = None) -
               .drop("_median"))
 
 
-def orders_with_history(clean: DataFrame, cheap_below: float = 1.0) -> DataFrame:
+def _materialized(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def orders_with_history(clean: DataFrame, cheap_below: float = 1.0,
+                        materialize: bool = True) -> DataFrame:
     """The order table before the Recency median fill (Recency may be null).
 
     History depends only on each customer's own orders, so this table can be
     rebuilt per customer group and still equal a full build.
+
+    The history reads the order roll-up twice (bucket summary and window),
+    and column pruning makes the two reads different plans, so Spark would
+    aggregate the lines twice. With ``materialize`` the roll-up (about one
+    row per twenty lines) is checkpointed once instead (one Spark job).
     """
     orders = basket_rollup(clean, cheap_below)
     orders = orders.withColumns(calendar_features("InvoiceDate"))
+    if materialize:
+        orders = _materialized(orders)
     hist = customer_history(orders)
     hist = hist.withColumns({
         "Recency": whole_days_between("PrevDate", "InvoiceDate").cast("double"),
@@ -134,15 +147,15 @@ def order_features(clean: DataFrame, cheap_below: float = 1.0,
                    materialize: bool = True) -> DataFrame:
     """Clean lines -> the 25-column order table (see ``ORDER_COLUMNS``).
 
-    With ``materialize`` (the default) the orders with history are written
-    once to the session's checkpoint folder (one Spark job), because the
-    Recency median and the final projection both read them; without it the
-    plan stays lazy and the history is computed twice.
+    With ``materialize`` (the default) the order roll-up and then the orders
+    with history are each written once to the session's checkpoint folder
+    (two Spark jobs), because each is read by two branches (the history's
+    summary and window; the Recency median and the final projection).
+    Without it the plan stays lazy and those parts are computed twice.
     """
-    hist = orders_with_history(clean, cheap_below)
+    hist = orders_with_history(clean, cheap_below, materialize)
     if materialize:
-        ensure_checkpoint_dir(hist.sparkSession)
-        hist = hist.checkpoint(eager=True)
+        hist = _materialized(hist)
     return fill_with_median(hist, "Recency").select(*ORDER_COLUMNS)
 
 

@@ -12,13 +12,14 @@ all of it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.feed import FEED_KEYS, TYPED_COLUMNS, distinct_rows, parse_feed
-from tillroll.session import job_dir, path_exists
+from tillroll.session import delete_path, job_dir, path_exists
 
 TYPED_SCHEMA = ("feed_file string, row_num bigint, invoice_no string, stock_code string, "
                 "description string, quantity bigint, invoice_date timestamp_ntz, "
@@ -76,22 +77,26 @@ class FeedStore:
 
     def ingest(self, feed_rows: DataFrame) -> None:
         """Append the new rows of a delivery: valid ones to the lines table,
-        failing ones to the quarantine. The delivery's bucket list has at
-        most ``buckets`` entries, so collecting it is bounded."""
-        rows = distinct_rows(feed_rows).withColumn(BUCKET, self._bucket()).persist()
+        failing ones to the quarantine.
+
+        The parsed new rows are first written to a staging folder of this
+        call, so both appends read a fixed copy and never re-read the store
+        tables they are appending to. The delivery's bucket list has at most
+        ``buckets`` entries, so collecting it is bounded.
+        """
+        rows = distinct_rows(feed_rows).withColumn(BUCKET, self._bucket())
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        fresh = rows.join(self.stored_keys(touched), FEED_KEYS, "left_anti")
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        parse_feed(fresh).withColumn(BUCKET, self._bucket()).write.parquet(staging)
         try:
-            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            fresh = rows.join(self.stored_keys(touched), FEED_KEYS, "left_anti")
-            parsed = parse_feed(fresh).withColumn(BUCKET, self._bucket()).persist()
-            try:
-                (parsed.where(F.col("bad_fields").isNull()).select(*TYPED_COLUMNS, BUCKET)
-                 .write.mode("append").partitionBy(BUCKET).parquet(self.lines_path))
-                (parsed.where(F.col("bad_fields").isNotNull())
-                 .select(*FEED_KEYS, "bad_fields", "raw_line", BUCKET)
-                 .write.mode("append").partitionBy(BUCKET).parquet(self.quarantine_path))
-            finally:
-                parsed.unpersist()
+            parsed = self.spark.read.parquet(staging)
+            (parsed.where(F.col("bad_fields").isNull()).select(*TYPED_COLUMNS, BUCKET)
+             .write.mode("append").partitionBy(BUCKET).parquet(self.lines_path))
+            (parsed.where(F.col("bad_fields").isNotNull())
+             .select(*FEED_KEYS, "bad_fields", "raw_line", BUCKET)
+             .write.mode("append").partitionBy(BUCKET).parquet(self.quarantine_path))
         finally:
-            rows.unpersist()
+            delete_path(self.spark, staging)

@@ -91,5 +91,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library made in the same run (never an input)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
 __all__ = ["build_session", "shared_dir", "ensure_checkpoint_dir", "job_dir",
-           "local_path", "path_exists"]
+           "local_path", "path_exists", "delete_path"]
