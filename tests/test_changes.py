@@ -23,3 +23,22 @@ def test_apply_changes(spark):
     again = apply_line_changes(apply_line_changes(lines, changes), changes)
     assert {r.line_id: (r.quantity, r.unit_price) for r in again.collect()} == got
     assert [r.change_id for r in orphan_changes(changes, lines).collect()] == [40]
+
+
+def test_store_merge_is_in_place_and_idempotent(spark, scratch):
+    from tillroll.plans.line_store import LineStore
+    lines = lines_df(spark, [
+        (i, "1", "A", "x", 10, T(2011, 1, 1), 1.0, "1", "UK", T(2011, 1, 1)) for i in range(1, 9)])
+    changes = spark.createDataFrame([
+        (1, 3, "update", 4, None, T(2011, 2, 1)),
+        (2, 5, "delete", None, None, T(2011, 2, 1)),
+        (3, 42, "update", 4, None, T(2011, 2, 1)),
+    ], CHANGE_SCHEMA)
+    store = LineStore(spark, scratch, buckets=4)
+    store.load(lines)
+    touched = store.merge(changes)
+    assert touched == [1, 2, 3]
+    first = sorted((r.line_id, r.quantity) for r in store.lines().collect())
+    assert first == [(1, 10), (2, 10), (3, 4), (4, 10), (6, 10), (7, 10), (8, 10)]
+    store.merge(changes)
+    assert sorted((r.line_id, r.quantity) for r in store.lines().collect()) == first

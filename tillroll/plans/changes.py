@@ -10,7 +10,18 @@ from tillroll.sources import tables
 
 
 def upsert_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current lines after applying all corrections."""
+    """Store the lines, merge all corrections into the stored table in place
+    and return the current lines."""
+    from tillroll.plans.line_store import LineStore
+    from tillroll.session import job_dir
+    store = LineStore(spark, job_dir(spark, "line_store"))
+    store.load(tables.invoice_lines(spark, data_dir))
+    store.merge(tables.line_changes(spark, data_dir))
+    return store.lines()
+
+
+def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current lines as a lazy plan (no stored table)."""
     return apply_line_changes(tables.invoice_lines(spark, data_dir),
                               tables.line_changes(spark, data_dir))
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from tillroll.operators import business
+from tillroll.plans.io import write_table
 from tillroll.plans.lines import clean_lines_of, orders_of
 from tillroll.plans.sql import with_clean
+from tillroll.session import job_dir
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +33,25 @@ def approx_rfm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monetary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low, Medium and High spend segments by Monetary tertiles."""
-    return business.monetary_segments(_rfm(spark, data_dir))
+    """Low, Medium and High spend segments by Monetary tertiles, stored with
+    the number of customers per segment."""
+    out = job_dir(spark, "monetary_segments")
+    write_table(business.monetary_segments(_rfm(spark, data_dir)), f"{out}/segments")
+    segments = spark.read.parquet(f"{out}/segments")
+    write_table(business.segment_counts(segments), f"{out}/segment_counts")
+    return segments
+
+
+def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders in time order with their 0-based position and
+    the previous order's time (the order the history features use).
+
+    The global sort is a range-partitioned distributed sort.
+    """
+    orders = orders_of(spark, data_dir)
+    return orders.select("CustomerID", F.col("PastOrders").alias("position"), "InvoiceNo",
+                         "Country", "InvoiceDate", "PrevDate", "IsReturn").orderBy(
+        "CustomerID", "position")
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

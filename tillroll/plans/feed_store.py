@@ -32,7 +32,7 @@ BUCKET = "feed_bucket"
 class FeedStore:
     spark: SparkSession
     root: str
-    buckets: int = 256
+    buckets: int = 64
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "FeedStore":
@@ -93,10 +93,15 @@ class FeedStore:
         parse_feed(fresh).withColumn(BUCKET, self._bucket()).write.parquet(staging)
         try:
             parsed = self.spark.read.parquet(staging)
+            # Rebalancing by bucket lets adaptive execution size the files of
+            # each bucket (and split a heavy one) instead of one file per
+            # task and bucket.
             (parsed.where(F.col("bad_fields").isNull()).select(*TYPED_COLUMNS, BUCKET)
+             .hint("rebalance", BUCKET)
              .write.mode("append").partitionBy(BUCKET).parquet(self.lines_path))
             (parsed.where(F.col("bad_fields").isNotNull())
              .select(*FEED_KEYS, "bad_fields", "raw_line", BUCKET)
+             .hint("rebalance", BUCKET)
              .write.mode("append").partitionBy(BUCKET).parquet(self.quarantine_path))
         finally:
             delete_path(self.spark, staging)

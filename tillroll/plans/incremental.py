@@ -42,15 +42,15 @@ class OrderFeatureStore:
 
     def _write_orders(self, lines: DataFrame, dynamic: bool) -> None:
         orders = self._bucketed(orders_with_history(lines.drop(BUCKET)))
-        writer = orders.write.mode("overwrite").partitionBy(BUCKET)
+        writer = orders.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.orders_path)
 
     def rebuild(self, invoice_lines: DataFrame) -> None:
         """Full build from raw invoice lines (replaces the store)."""
-        self._bucketed(clean_lines(invoice_lines)).write.mode("overwrite") \
-            .partitionBy(BUCKET).parquet(self.lines_path)
+        self._bucketed(clean_lines(invoice_lines)).hint("rebalance", BUCKET) \
+            .write.mode("overwrite").partitionBy(BUCKET).parquet(self.lines_path)
         self._write_orders(self.spark.read.parquet(self.lines_path), dynamic=False)
 
     def update(self, new_lines: DataFrame) -> list[int]:
@@ -66,7 +66,8 @@ class OrderFeatureStore:
         stored_ids = (self.spark.read.parquet(self.lines_path)
                       .where(F.col(BUCKET).isin(touched)).select("line_id"))
         unseen = fresh.join(stored_ids, "line_id", "left_anti")
-        unseen.write.mode("append").partitionBy(BUCKET).parquet(self.lines_path)
+        unseen.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET) \
+            .parquet(self.lines_path)
         lines = self.spark.read.parquet(self.lines_path).where(F.col(BUCKET).isin(touched))
         self._write_orders(lines, dynamic=True)
         return touched

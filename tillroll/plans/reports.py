@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import feed, reports
-from tillroll.plans.io import persist_result
 from tillroll.plans.sql import BLANK_RE
 from tillroll.sources import tables
 
@@ -50,9 +49,12 @@ def ingest_invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct delivered rows that fail validation, with the failing fields."""
-    return persist_result(spark, feed.quarantined_feed_rows(tables.invoice_feed(spark, data_dir)),
-                          "feed_quarantine", "rows")
+    """Distinct delivered rows that fail validation, with the failing fields,
+    appended to the store's quarantine table."""
+    from tillroll.plans.feed_store import FeedStore
+    store = FeedStore.fresh(spark)
+    store.ingest(tables.invoice_feed(spark, data_dir))
+    return store.quarantine()
 
 
 LATE_ARRIVAL_REPORT_SQL = """

@@ -37,7 +37,8 @@ def build_training_set(spark: SparkSession, data_dir: str,
     write_table(training_rows(spark, data_dir, cutoff), f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     write_table(dataset.split_sizes(rows), f"{out}/split_sizes")
-    write_table(dataset.class_balance(rows), f"{out}/class_balance")
+    write_table(dataset.class_balance(rows).orderBy("part", F.desc("share")),
+                f"{out}/class_balance")
     return rows
 
 
