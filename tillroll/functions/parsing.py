@@ -18,8 +18,8 @@ QUANTITY_PATTERN = r"^-?[0-9]+(\.0)?$"
 PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 CUSTOMER_PATTERN = r"^[0-9]+(\.0)?$"
 # Month/day/year with optional zero padding, or ISO with seconds.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 US_DATE_FORMAT = "M/d/yyyy H:mm"
 ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -46,13 +46,24 @@ def parse_customer(text: Column) -> Column:
     return F.when(text.rlike(CUSTOMER_PATTERN), F.regexp_replace(text, r"\.0$", ""))
 
 
+def _part(text: Column, pattern: str, idx: int) -> Column:
+    return F.regexp_extract(text, pattern, idx).cast("int")
+
+
 def parse_invoice_time(text: Column) -> Column:
     """``M/D/YYYY H:MM`` or ``YYYY-MM-DD HH:MM:SS`` -> timestamp_ntz.
 
-    Impossible dates (such as 2/30/2011) and any other layout give null.
+    The fields are taken apart with the layout's pattern and assembled with
+    ``try_make_timestamp_ntz``, so parsing never depends on the session time
+    zone; impossible dates (such as 2/30/2011) and any other layout give null.
     """
-    us = F.try_to_timestamp(text, F.lit(US_DATE_FORMAT))
-    iso = F.try_to_timestamp(text, F.lit(ISO_DATE_FORMAT))
-    parsed = (F.when(text.rlike(US_DATE_PATTERN), us)
-               .when(text.rlike(ISO_DATE_PATTERN), iso))
-    return parsed.cast("timestamp_ntz")
+    us = F.try_make_timestamp_ntz(
+        _part(text, US_DATE_PATTERN, 3), _part(text, US_DATE_PATTERN, 1),
+        _part(text, US_DATE_PATTERN, 2), _part(text, US_DATE_PATTERN, 4),
+        _part(text, US_DATE_PATTERN, 5), F.lit(0))
+    iso = F.try_make_timestamp_ntz(
+        _part(text, ISO_DATE_PATTERN, 1), _part(text, ISO_DATE_PATTERN, 2),
+        _part(text, ISO_DATE_PATTERN, 3), _part(text, ISO_DATE_PATTERN, 4),
+        _part(text, ISO_DATE_PATTERN, 5), _part(text, ISO_DATE_PATTERN, 6))
+    return (F.when(text.rlike(US_DATE_PATTERN), us)
+             .when(text.rlike(ISO_DATE_PATTERN), iso))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import calendar_features, whole_days_between
+from tillroll.functions.calendar import calendar_features, epoch_seconds, whole_days_between
 from tillroll.functions.columns import safe_ratio
 from tillroll.session import ensure_checkpoint_dir
 
@@ -30,10 +30,8 @@ ORDER_COLUMNS = [
     "PastReturns", "ReturnRate", "PrevDate", "Recency", "AbsBasketSize", "AbsTotalValue",
 ]
 
-# Bucket that holds undated orders; it sorts after every real hour. Rows are
-# still ordered by their own InvoiceDate inside a bucket, so a real order in
-# this hour would be placed correctly too.
-_LAST_BUCKET = "9999-12-31 23:00:00"
+# Bucket number of undated orders; it sorts after every real hour.
+_LAST_BUCKET = 2**62
 
 
 def basket_rollup(clean: DataFrame, cheap_below: float = 1.0) -> DataFrame:
@@ -60,8 +58,9 @@ def customer_history(orders: DataFrame, customer: str = "CustomerID",
     Exact for any skew: no window partition is larger than one customer's
     orders within one hour.
     """
-    bucket = F.coalesce(F.date_trunc("hour", F.col(when)),
-                        F.lit(_LAST_BUCKET).cast("timestamp_ntz"))
+    # Hours since 1970 of the zone-less time: plain arithmetic, independent
+    # of the session time zone.
+    bucket = F.coalesce(F.floor(epoch_seconds(when) / F.lit(3600.0)), F.lit(_LAST_BUCKET))
     # One shuffle on (customer, bucket) feeds both the bucket summary and
     # the window, so Spark reuses the exchange.
     staged = orders.withColumn("_bucket", bucket).repartition(customer, "_bucket")

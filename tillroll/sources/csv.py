@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.columns import customer_key
-from tillroll.functions.parsing import ISO_DATE_FORMAT, US_DATE_FORMAT
+from tillroll.functions.parsing import ISO_DATE_FORMAT, US_DATE_FORMAT, parse_invoice_time
 from tillroll.operators.cleaning import CLEAN_COLUMNS, RAW_FIELD_NAMES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -31,8 +31,16 @@ def _nullify(c: str, tokens: Sequence[str]) -> F.Column:
 
 
 def parse_time_text(c: F.Column, formats: Sequence[str]) -> F.Column:
-    """First format that parses the text; null when none does."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    """First format that parses the text; null when none does.
+
+    The two feed layouts are parsed without the session time zone; any other
+    format goes through ``try_to_timestamp`` and the session zone.
+    """
+    known = {ISO_DATE_FORMAT, US_DATE_FORMAT}
+    parsed = [parse_invoice_time(c)] if known & set(formats) else []
+    parsed += [F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz")
+               for f in formats if f not in known]
+    return F.coalesce(*parsed)
 
 
 def read_raw_csv(spark: SparkSession, path: str,
