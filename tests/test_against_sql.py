@@ -4,7 +4,8 @@ import duckdb
 import pytest
 
 from tests.helpers import same_rows
-from tillroll.plans import changes, customers, lines, quality, reports, returns, sales, scores
+from tillroll.plans import (changes, customers, lines, quality, reports, returns, sales, scores,
+                            training)
 
 CASES = [
     ("data_quality_report", quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
@@ -54,6 +55,22 @@ CASES = [
     ("auc_by_country", scores.auc_by_country, scores.AUC_BY_COUNTRY_SQL),
     ("auc_by_month", scores.auc_by_month, scores.AUC_BY_MONTH_SQL),
     ("score_coverage", scores.score_coverage, scores.SCORE_COVERAGE_SQL),
+    ("profile_columns", quality.profile_columns, quality.PROFILE_COLUMNS_SQL),
+    ("customer_return_profile", customers.customer_return_profile,
+     customers.CUSTOMER_RETURN_PROFILE_SQL),
+    ("sales_by_weekday_hour", customers.sales_by_weekday_hour, customers.SALES_BY_WEEKDAY_HOUR_SQL),
+    ("customer_order_gaps", customers.customer_order_gaps, customers.CUSTOMER_ORDER_GAPS_SQL),
+    ("customer_timeline", customers.customer_timeline, customers.CUSTOMER_TIMELINE_SQL),
+    ("build_training_set", training.build_training_set, training.BUILD_TRAINING_SET_SQL),
+    ("class_balance", training.class_balance, training.CLASS_BALANCE_SQL),
+    ("country_index", training.country_index, training.COUNTRY_INDEX_SQL),
+    ("feature_monthly_means", training.feature_monthly_means, training.FEATURE_MONTHLY_MEANS_SQL),
+    ("curve_auc", scores.curve_auc, scores.CURVE_AUC_SQL),
+    ("classification_report", scores.classification_report, scores.CLASSIFICATION_REPORT_SQL),
+    ("prediction_table", scores.prediction_table, scores.PREDICTION_TABLE_SQL),
+    ("return_window_compliance", returns.return_window_compliance,
+     returns.RETURN_WINDOW_COMPLIANCE_SQL),
+    ("export_clean_lines_csv", lines.export_clean_lines_csv, lines.CLEAN_INVOICE_LINES_SQL),
 ]
 
 TABLES = ["invoice_lines", "invoice_feed", "line_changes", "return_scores"]

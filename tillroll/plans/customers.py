@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import business
 from tillroll.plans.io import write_table
-from tillroll.plans.lines import clean_lines_of, orders_of
+from tillroll.plans.lines import ORDERS_CTE, clean_lines_of, orders_of
 from tillroll.plans.sql import with_clean
 from tillroll.session import job_dir
 
@@ -117,3 +117,27 @@ TOP_CUSTOMERS_SQL = with_clean(_RFM_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY Monetary DESC, CustomerID) AS INTEGER) AS rank,
        CustomerID, Monetary, Frequency, Recency
 FROM rfm WHERE CustomerID <> 'ANONYMOUS' ORDER BY Monetary DESC, CustomerID LIMIT 10""")
+
+CUSTOMER_RETURN_PROFILE_SQL = with_clean(ORDERS_CTE + """
+SELECT CustomerID, COUNT(*) AS orders, count_if(IsReturn) AS return_orders,
+       count_if(IsReturn) / COUNT(*) AS return_rate, SUM(TotalValue) AS net_value,
+       MIN(InvoiceDate) AS first_order, MAX(InvoiceDate) AS last_order,
+       COUNT(DISTINCT Country) AS countries
+FROM orders WHERE CustomerID <> 'ANONYMOUS' GROUP BY 1""")
+
+SALES_BY_WEEKDAY_HOUR_SQL = with_clean(ORDERS_CTE + """
+SELECT Weekday, Hour, COUNT(*) AS orders, count_if(IsReturn) AS return_orders,
+       SUM(TotalValue) AS sales
+FROM orders WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2""")
+
+CUSTOMER_ORDER_GAPS_SQL = with_clean(ORDERS_CTE + """
+, gg AS (SELECT CustomerID, date_sub('day', PrevDate, InvoiceDate) AS gap FROM orders
+         WHERE CustomerID <> 'ANONYMOUS' AND PrevDate IS NOT NULL)
+SELECT CustomerID, COUNT(*) AS gaps, AVG(gap) AS mean_gap_days,
+       CAST(MIN(gap) AS BIGINT) AS min_gap_days, CAST(MAX(gap) AS BIGINT) AS max_gap_days,
+       count_if(COALESCE(gap = 0, false)) AS same_day_gaps
+FROM gg GROUP BY 1""")
+
+CUSTOMER_TIMELINE_SQL = with_clean(ORDERS_CTE + """
+SELECT CustomerID, PastOrders AS position, InvoiceNo, Country, InvoiceDate, PrevDate, IsReturn
+FROM orders""")

@@ -60,7 +60,7 @@ PREVIEW_ROWS_SQL = with_clean(
     "SELECT CAST(row_number() OVER (ORDER BY line_id) AS INTEGER) AS position, * "
     "FROM (SELECT * FROM clean ORDER BY line_id LIMIT 5)")
 
-BUILD_ORDER_FEATURES_SQL = with_clean("""
+_ORDER_CTES = """
 , o AS (
   SELECT InvoiceNo, CustomerID, Country,
          CAST(COALESCE(SUM(Quantity), 0) AS BIGINT) AS BasketSize,
@@ -79,7 +79,9 @@ h AS (
 g AS (
   SELECT *, CAST(CASE WHEN PrevDate IS NOT NULL AND InvoiceDate IS NOT NULL
        THEN date_sub('day', PrevDate, InvoiceDate) END AS DOUBLE) AS gap FROM h)
-SELECT InvoiceNo, CustomerID, Country, BasketSize, UniqueProducts, AvgPrice, MaxPrice, MinPrice,
+"""
+
+_ORDER_SELECT = """SELECT InvoiceNo, CustomerID, Country, BasketSize, UniqueProducts, AvgPrice, MaxPrice, MinPrice,
        TotalValue, CheapItemShare, InvoiceDate, IsReturn,
        CASE WHEN abs(BasketSize) = 0 THEN NULL ELSE UniqueProducts / abs(BasketSize) END AS Diversity,
        CAST(month(InvoiceDate) AS INTEGER) AS Month, CAST(isodow(InvoiceDate) - 1 AS INTEGER) AS Weekday,
@@ -90,7 +92,12 @@ SELECT InvoiceNo, CustomerID, Country, BasketSize, UniqueProducts, AvgPrice, Max
        CASE WHEN PastOrders = 0 THEN NULL ELSE PastReturns / PastOrders END AS ReturnRate,
        PrevDate, COALESCE(gap, (SELECT median(gap) FROM g)) AS Recency,
        CAST(abs(BasketSize) AS BIGINT) AS AbsBasketSize, abs(TotalValue) AS AbsTotalValue
-FROM g""")
+FROM g"""
+
+BUILD_ORDER_FEATURES_SQL = with_clean(_ORDER_CTES + _ORDER_SELECT)
+
+# The order table as a CTE named ``orders``, for SQL of order-based reports.
+ORDERS_CTE = _ORDER_CTES.rstrip() + ",\norders AS (" + _ORDER_SELECT + ")\n"
 
 
 def export_clean_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,25 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("stage", F.lit("clean"))
     both = raw.unionByName(clean)
     return both.select("stage", *[c for c in both.columns if c != "stage"])
+
+
+PROFILE_COLUMNS_SQL = """
+SELECT 1 AS position, 'line_id' AS column_name, 'bigint' AS data_type, COUNT(line_id) AS non_null, COUNT(*) - COUNT(line_id) AS nulls, COUNT(DISTINCT line_id) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 2 AS position, 'invoice_no' AS column_name, 'string' AS data_type, COUNT(invoice_no) AS non_null, COUNT(*) - COUNT(invoice_no) AS nulls, COUNT(DISTINCT invoice_no) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 3 AS position, 'stock_code' AS column_name, 'string' AS data_type, COUNT(stock_code) AS non_null, COUNT(*) - COUNT(stock_code) AS nulls, COUNT(DISTINCT stock_code) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 4 AS position, 'description' AS column_name, 'string' AS data_type, COUNT(description) AS non_null, COUNT(*) - COUNT(description) AS nulls, COUNT(DISTINCT description) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 5 AS position, 'quantity' AS column_name, 'bigint' AS data_type, COUNT(quantity) AS non_null, COUNT(*) - COUNT(quantity) AS nulls, COUNT(DISTINCT quantity) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 6 AS position, 'invoice_date' AS column_name, 'timestamp_ntz' AS data_type, COUNT(invoice_date) AS non_null, COUNT(*) - COUNT(invoice_date) AS nulls, COUNT(DISTINCT invoice_date) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 7 AS position, 'unit_price' AS column_name, 'double' AS data_type, COUNT(unit_price) AS non_null, COUNT(*) - COUNT(unit_price) AS nulls, COUNT(DISTINCT unit_price) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 8 AS position, 'customer_id' AS column_name, 'string' AS data_type, COUNT(customer_id) AS non_null, COUNT(*) - COUNT(customer_id) AS nulls, COUNT(DISTINCT customer_id) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 9 AS position, 'country' AS column_name, 'string' AS data_type, COUNT(country) AS non_null, COUNT(*) - COUNT(country) AS nulls, COUNT(DISTINCT country) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 10 AS position, 'loaded_at' AS column_name, 'timestamp_ntz' AS data_type, COUNT(loaded_at) AS non_null, COUNT(*) - COUNT(loaded_at) AS nulls, COUNT(DISTINCT loaded_at) AS distinct_values FROM invoice_lines"""

@@ -42,14 +42,26 @@ SELECT so.InvoiceNo, so.CustomerID, so.Country, so.InvoiceDate,
        so.InvoiceDate + INTERVAL 30 DAY > (SELECT MAX(InvoiceDate) FROM clean) AS censored
 FROM so LEFT JOIN hit USING (InvoiceNo, CustomerID, Country)""")
 
-LINKED_RETURN_GAPS_SQL = with_clean("""
+_GAPS_CTES = """
 , r AS (SELECT * FROM clean WHERE IsReturn AND CustomerID <> 'ANONYMOUS' AND InvoiceDate IS NOT NULL),
 m AS (
   SELECT r.line_id, s.InvoiceNo AS sale_invoice, s.InvoiceDate AS sale_time,
          row_number() OVER (PARTITION BY r.line_id ORDER BY s.InvoiceDate DESC, s.InvoiceNo) AS rk
   FROM r JOIN clean s ON NOT s.IsReturn AND s.CustomerID = r.CustomerID
-                      AND s.StockCode = r.StockCode AND s.InvoiceDate <= r.InvoiceDate)
+                      AND s.StockCode = r.StockCode AND s.InvoiceDate <= r.InvoiceDate)"""
+
+_GAPS_SELECT = """
 SELECT r.line_id, r.InvoiceNo, r.CustomerID, r.StockCode, m.sale_invoice,
        date_sub('microsecond', m.sale_time, r.InvoiceDate) / 8.64e10 AS gap_days,
        COALESCE(date_sub('microsecond', m.sale_time, r.InvoiceDate) / 8.64e10 <= 30, false) AS within_30d
-FROM r LEFT JOIN (SELECT * FROM m WHERE rk = 1) m USING (line_id)""")
+FROM r LEFT JOIN (SELECT * FROM m WHERE rk = 1) m USING (line_id)"""
+
+LINKED_RETURN_GAPS_SQL = with_clean(_GAPS_CTES + _GAPS_SELECT)
+
+RETURN_WINDOW_COMPLIANCE_SQL = with_clean(_GAPS_CTES + ", gaps AS (" + _GAPS_SELECT + """)
+SELECT CAST(date_trunc('month', c.InvoiceDate) AS DATE) AS month, COUNT(*) AS return_lines,
+       COUNT(sale_invoice) AS matched, count_if(within_30d) AS within_30d,
+       CASE WHEN COUNT(sale_invoice) = 0 THEN NULL
+            ELSE count_if(within_30d) / COUNT(sale_invoice) END AS within_share,
+       quantile_cont(gap_days, 0.5) AS median_gap_days
+FROM gaps JOIN clean c USING (line_id) GROUP BY 1""")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import evaluation, scores
 from tillroll.plans.io import persist_result
 from tillroll.plans.lines import orders_of
-from tillroll.plans.sql import with_scores
+from tillroll.plans.lines import ORDERS_CTE
+from tillroll.plans.sql import CURRENT_SCORES_CTE, with_clean, with_scores
 from tillroll.session import job_dir
 from tillroll.sources import tables
 from tillroll.sources.csv import write_csv
@@ -139,7 +140,7 @@ SELECT a.name AS actual, p.name AS predicted,
           AND (CASE WHEN s.score > 0.5 THEN 1 ELSE 0 END) = p.k) AS count
 FROM g a, g p""")
 
-ROC_CURVE_SQL = with_scores("""
+_ROC_CTES = """
 , c AS (SELECT score, SUM(label) AS pos, SUM(1 - label) AS neg FROM scored GROUP BY 1),
 cum AS (SELECT score, pos, neg,
                SUM(pos) OVER (ORDER BY score DESC) AS tp, SUM(neg) OVER (ORDER BY score DESC) AS fp,
@@ -147,11 +148,47 @@ cum AS (SELECT score, pos, neg,
                row_number() OVER (ORDER BY score DESC) AS i, COUNT(*) OVER () AS m,
                SUM(pos) OVER () AS P, SUM(neg) OVER () AS N FROM c),
 k AS (SELECT * FROM cum WHERE P > 0 AND N > 0
-        AND (i = 1 OR i = m OR NOT (pos = npos AND neg = nneg)))
+        AND (i = 1 OR i = m OR NOT (pos = npos AND neg = nneg)))"""
+
+_ROC_SELECT = """
 SELECT 0 AS point, NULL::DOUBLE AS threshold, 0.0 AS fpr, 0.0 AS tpr
 WHERE (SELECT COUNT(*) FROM k) > 0
 UNION ALL
-SELECT CAST(row_number() OVER (ORDER BY score DESC) AS INTEGER), score, fp / N, tp / P FROM k""")
+SELECT CAST(row_number() OVER (ORDER BY score DESC) AS INTEGER), score, fp / N, tp / P FROM k"""
+
+ROC_CURVE_SQL = with_scores(_ROC_CTES + _ROC_SELECT)
+
+CURVE_AUC_SQL = with_scores(_ROC_CTES + ", roc AS (" + _ROC_SELECT + """),
+steps AS (SELECT (fpr - lag(fpr) OVER (ORDER BY point)) * (tpr + lag(tpr) OVER (ORDER BY point)) / 2
+                 AS a FROM roc)
+SELECT CASE WHEN (SELECT COUNT(*) FROM roc) > 0 THEN COALESCE(SUM(a), 0) END AS auc,
+       (SELECT COUNT(*) FROM roc) AS points FROM steps""")
+
+CLASSIFICATION_REPORT_SQL = with_scores("""
+, m AS (SELECT count_if(label = 0 AND score <= 0.5) AS tn, count_if(label = 0 AND score > 0.5) AS fp,
+               count_if(label = 1 AND score <= 0.5) AS fn, count_if(label = 1 AND score > 0.5) AS tp
+        FROM scored),
+r AS (SELECT *, tn + fp + fn + tp AS n,
+        CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0,
+        CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0,
+        CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1,
+        CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1 FROM m),
+f AS (SELECT *, CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+                CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+                CASE WHEN n = 0 THEN 0 ELSE (tn + fp) / n END AS w0,
+                CASE WHEN n = 0 THEN 0 ELSE (tp + fn) / n END AS w1 FROM r)
+SELECT '0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, tn + fp AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, tp + fn FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0 ELSE (tn + tp) / n END, n FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, n FROM f""")
+
+PREDICTION_TABLE_SQL = with_clean(ORDERS_CTE + """,
+""" + CURRENT_SCORES_CTE.strip() + """
+SELECT o.InvoiceNo, o.CustomerID, o.Country, CAST(o.IsReturn AS INTEGER) AS TrueReturn,
+       CASE WHEN s.score > 0.5 THEN 1 ELSE 0 END AS PredictedReturn, s.score AS ProbReturn
+FROM orders o JOIN scored s ON s.invoice_no = o.InvoiceNo
+ AND COALESCE(s.customer_id, 'ANONYMOUS') = o.CustomerID AND s.country = o.Country""")
 
 PRECISION_RECALL_CURVE_SQL = with_scores("""
 , c AS (SELECT score, SUM(label) AS pos, SUM(1 - label) AS neg FROM scored GROUP BY 1),

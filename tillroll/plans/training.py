@@ -12,6 +12,8 @@ from tillroll.operators import dataset, evaluation, labels, model
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.orders import ORDER_KEYS, order_features
 from tillroll.plans.io import write_table
+from tillroll.plans.lines import ORDERS_CTE
+from tillroll.plans.sql import with_clean
 from tillroll.session import job_dir
 from tillroll.sources import tables
 from tillroll.sources.csv import write_csv
@@ -225,3 +227,43 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str,
     return summary
 
 
+
+
+_TRAINING_CTE = """,
+ts AS (
+  SELECT InvoiceNo, CustomerID, Country, InvoiceDate, UniqueProducts, AvgPrice, MaxPrice,
+         MinPrice, CheapItemShare, Diversity, Month, Weekday, Hour, IsWeekend, Quarter, Recency,
+         AbsBasketSize, AbsTotalValue, CAST(IsReturn AS INTEGER) AS label,
+         CASE WHEN InvoiceDate < TIMESTAMP '2011-10-01 00:00:00' THEN 'train' ELSE 'test' END AS split
+  FROM orders)
+"""
+
+BUILD_TRAINING_SET_SQL = with_clean(ORDERS_CTE + _TRAINING_CTE + "SELECT * FROM ts")
+
+CLASS_BALANCE_SQL = with_clean(ORDERS_CTE + _TRAINING_CTE + """
+, p AS (SELECT split AS part, label FROM ts UNION ALL SELECT 'all', label FROM ts)
+SELECT part, label, COUNT(*) AS orders,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY part) AS share
+FROM p GROUP BY 1, 2""")
+
+COUNTRY_INDEX_SQL = with_clean(ORDERS_CTE + _TRAINING_CTE + """
+SELECT Country, CAST(row_number() OVER (ORDER BY Country) - 1 AS INTEGER) AS index,
+       COUNT(*) AS train_orders
+FROM ts WHERE split = 'train' GROUP BY Country""")
+
+FEATURE_MONTHLY_MEANS_SQL = with_clean(ORDERS_CTE + _TRAINING_CTE + """
+, u AS (
+  SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, split, feature, value
+  FROM (SELECT InvoiceDate, split,
+               CAST(UniqueProducts AS DOUBLE) AS UniqueProducts, AvgPrice, MaxPrice, MinPrice,
+               CheapItemShare, Diversity, CAST(Month AS DOUBLE) AS Month,
+               CAST(Weekday AS DOUBLE) AS Weekday, CAST(Hour AS DOUBLE) AS Hour,
+               CAST(IsWeekend AS DOUBLE) AS IsWeekend, CAST(Quarter AS DOUBLE) AS Quarter, Recency,
+               CAST(AbsBasketSize AS DOUBLE) AS AbsBasketSize, AbsTotalValue
+        FROM ts WHERE InvoiceDate IS NOT NULL)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (UniqueProducts, AvgPrice, MaxPrice, MinPrice,
+      CheapItemShare, Diversity, Month, Weekday, Hour, IsWeekend, Quarter, Recency,
+      AbsBasketSize, AbsTotalValue)))
+SELECT month, feature, AVG(value) AS mean, COUNT(value) AS non_null,
+       CASE WHEN MIN(split) = MAX(split) THEN MIN(split) ELSE 'mixed' END AS split
+FROM u GROUP BY 1, 2""")
