@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows
@@ -7,14 +8,22 @@ from tillroll.plans.incremental import OrderFeatureStore
 from tillroll.sources import tables
 
 
-def test_update_equals_full_build(spark, small_dir, scratch):
-    lines = tables.invoice_lines(spark, small_dir)
-    cut = F.col("loaded_at") < F.lit("2011-08-01 00:00:00").cast("timestamp_ntz")
-    store = OrderFeatureStore(spark, scratch, buckets=8)
-    store.rebuild(lines.where(cut))
-    store.update(lines.where(~cut))
+def _at(ts):
+    return F.lit(ts).cast("timestamp_ntz")
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_updates_equal_full_build(spark, request, scratch, folder):
+    lines = tables.invoice_lines(spark, request.getfixturevalue(folder))
+    first = F.col("loaded_at") < _at("2011-06-01 00:00:00")
+    second = ~first & (F.col("loaded_at") < _at("2011-10-15 00:00:00"))
+    third = F.col("loaded_at") >= _at("2011-10-15 00:00:00")
+    store = OrderFeatureStore(spark, scratch, buckets=4)
+    store.rebuild(lines.where(first))
+    store.update(lines.where(second))
+    store.update(lines.where(third))
     full = order_features(clean_lines(lines))
     assert same_rows(store.orders().collect(), full.collect())
     # Landing the same lines again changes nothing.
-    store.update(lines.where(~cut))
+    store.update(lines.where(third))
     assert same_rows(store.orders().collect(), full.collect())

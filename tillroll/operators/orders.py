@@ -52,11 +52,18 @@ def basket_rollup(clean: DataFrame, cheap_below: float = 1.0) -> DataFrame:
 
 def customer_history(orders: DataFrame, customer: str = "CustomerID",
                      when: str = "InvoiceDate", flag: str = "IsReturn",
-                     tie_break: tuple[str, ...] = ("InvoiceNo", "Country")) -> DataFrame:
+                     tie_break: tuple[str, ...] = ("InvoiceNo", "Country"),
+                     base: DataFrame | None = None) -> DataFrame:
     """Add PastOrders, PastReturns, ReturnRate and PrevDate per customer.
 
     Exact for any skew: no window partition is larger than one customer's
     orders within one hour.
+
+    ``base`` (columns: customer, ``_base_orders``, ``_base_returns``,
+    ``_base_last``) describes each customer's orders that come before all
+    of ``orders``; counts start from it and the first order's PrevDate is
+    its ``_base_last``. Incremental refreshes use it to recompute only the
+    tail of a customer's history.
     """
     # Hours since 1970 of the zone-less time: plain arithmetic, independent
     # of the session time zone.
@@ -78,6 +85,13 @@ def customer_history(orders: DataFrame, customer: str = "CustomerID",
         F.coalesce(F.sum("_r").over(before), F.lit(0)).alias("_returns_before"),
         F.lag("_last").over(wb).alias("_prev_last"),
     )
+    if base is not None:
+        offsets = offsets.join(base, customer, "left").select(
+            customer, "_bucket",
+            (F.col("_orders_before") + F.coalesce("_base_orders", F.lit(0))).alias("_orders_before"),
+            (F.col("_returns_before") + F.coalesce("_base_returns", F.lit(0))).alias("_returns_before"),
+            F.coalesce("_prev_last", "_base_last").alias("_prev_last"),
+        )
 
     w = Window.partitionBy(customer, "_bucket").orderBy(
         F.asc_nulls_last(when), *[F.asc(c) for c in tie_break])
@@ -116,6 +130,32 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Basket measures and calendar parts of an order, before any history.
+ROLLUP_COLUMNS = [
+    "InvoiceNo", "CustomerID", "Country", "BasketSize", "UniqueProducts", "AvgPrice",
+    "MaxPrice", "MinPrice", "TotalValue", "CheapItemShare", "InvoiceDate", "IsReturn",
+    "Month", "Weekday", "Hour", "IsWeekend", "Quarter",
+]
+
+
+def rolled_orders(clean: DataFrame, cheap_below: float = 1.0) -> DataFrame:
+    """Basket measures and calendar parts per order (``ROLLUP_COLUMNS``)."""
+    orders = basket_rollup(clean, cheap_below)
+    return orders.withColumns(calendar_features("InvoiceDate")).select(*ROLLUP_COLUMNS)
+
+
+def add_history(orders: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """Rolled-up orders -> the order table before the Recency median fill."""
+    hist = customer_history(orders, base=base)
+    hist = hist.withColumns({
+        "Recency": whole_days_between("PrevDate", "InvoiceDate").cast("double"),
+        "AbsBasketSize": F.abs("BasketSize"),
+        "AbsTotalValue": F.abs("TotalValue"),
+    })
+    hist = hist.withColumn("Diversity", safe_ratio("UniqueProducts", "AbsBasketSize"))
+    return hist.select(*ORDER_COLUMNS)
+
+
 def orders_with_history(clean: DataFrame, cheap_below: float = 1.0,
                         materialize: bool = True) -> DataFrame:
     """The order table before the Recency median fill (Recency may be null).
@@ -128,18 +168,10 @@ def orders_with_history(clean: DataFrame, cheap_below: float = 1.0,
     aggregate the lines twice. With ``materialize`` the roll-up (about one
     row per twenty lines) is checkpointed once instead (one Spark job).
     """
-    orders = basket_rollup(clean, cheap_below)
-    orders = orders.withColumns(calendar_features("InvoiceDate"))
+    orders = rolled_orders(clean, cheap_below)
     if materialize:
         orders = _materialized(orders)
-    hist = customer_history(orders)
-    hist = hist.withColumns({
-        "Recency": whole_days_between("PrevDate", "InvoiceDate").cast("double"),
-        "AbsBasketSize": F.abs("BasketSize"),
-        "AbsTotalValue": F.abs("TotalValue"),
-    })
-    hist = hist.withColumn("Diversity", safe_ratio("UniqueProducts", "AbsBasketSize"))
-    return hist.select(*ORDER_COLUMNS)
+    return add_history(orders)
 
 
 def order_features(clean: DataFrame, cheap_below: float = 1.0,

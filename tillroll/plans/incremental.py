@@ -2,23 +2,36 @@
 
 The store keeps two Parquet tables partitioned by a hash bucket of the
 customer: the clean lines and the orders *before* the Recency median fill.
-An update appends the lines it has not seen (by line_id) and rebuilds the
-orders of the touched customer buckets only, overwriting just those
-partitions. History features depend on a customer's own orders, so a
-bucket rebuild equals a full rebuild. The Recency median depends on all
-orders; it is applied when the table is read, so a moving median never
+
+An update appends the lines it has not seen (by line_id), then refreshes
+only what the new lines can change:
+
+* the affected orders (those holding a new line) are rolled up again from
+  their lines;
+* for each touched customer, history can only change from the earliest
+  time of an affected order (old or new) onward, so orders before that cut
+  are kept as stored and summarised into starting offsets (orders,
+  returns, last order time), and history is recomputed for the tail only.
+
+A busy customer (such as the anonymous one) therefore costs the tail of
+its history, not all of it. The touched buckets are rewritten from a
+staging copy (dynamic partition overwrite). The Recency median depends on
+all orders; it is applied when the table is read, so a moving median never
 forces a rewrite. Re-running an update after a stop gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.orders import ORDER_COLUMNS, fill_with_median, orders_with_history
+from tillroll.operators.orders import (ORDER_COLUMNS, ORDER_KEYS, ROLLUP_COLUMNS, add_history,
+                                       fill_with_median, orders_with_history, rolled_orders)
+from tillroll.session import delete_path
 
 BUCKET = "customer_bucket"
 
@@ -63,15 +76,52 @@ class OrderFeatureStore:
         touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
         if not touched:
             return []
-        stored_ids = (self.spark.read.parquet(self.lines_path)
-                      .where(F.col(BUCKET).isin(touched)).select("line_id"))
+        in_touched = F.col(BUCKET).isin(touched)
+        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        # Order keys of every new line (seen before or not), staged first so
+        # that a re-run after a stop refreshes the same orders.
+        fresh.select(*ORDER_KEYS).distinct().write.parquet(f"{stage}/keys")
+        stored_ids = self.spark.read.parquet(self.lines_path).where(in_touched).select("line_id")
         unseen = fresh.join(stored_ids, "line_id", "left_anti")
         unseen.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET) \
             .parquet(self.lines_path)
-        lines = self.spark.read.parquet(self.lines_path).where(F.col(BUCKET).isin(touched))
-        self._write_orders(lines, dynamic=True)
+        try:
+            keys = self.spark.read.parquet(f"{stage}/keys")
+            self._refresh(keys, in_touched, f"{stage}/orders")
+            (self.spark.read.parquet(f"{stage}/orders").hint("rebalance", BUCKET)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.orders_path))
+        finally:
+            delete_path(self.spark, stage)
         return touched
 
+    def _refresh(self, keys: DataFrame, in_touched: F.Column, out: str) -> None:
+        """Write the new content of the touched buckets' orders to ``out``."""
+        lines = self.spark.read.parquet(self.lines_path).where(in_touched).drop(BUCKET)
+        stored = self.spark.read.parquet(self.orders_path).where(in_touched).drop(BUCKET)
+        affected = rolled_orders(lines.join(keys, ORDER_KEYS, "left_semi"))
+        old = stored.join(keys, ORDER_KEYS, "left_semi")
+        # Cut per touched customer: earliest dated affected order, old or
+        # new position; null when every affected order is undated.
+        cuts = (affected.select("CustomerID", "InvoiceDate")
+                .unionByName(old.select("CustomerID", "InvoiceDate"))
+                .groupBy("CustomerID").agg(F.min("InvoiceDate").alias("_cut"))
+                .withColumn("_touched", F.lit(True)))
+        marked = stored.join(cuts, "CustomerID", "left")
+        when = F.col("InvoiceDate")
+        in_tail = (F.coalesce(F.col("_touched"), F.lit(False))
+                   & (when.isNull() | (F.col("_cut").isNotNull() & (when >= F.col("_cut")))))
+        marked = marked.withColumn("_tail", in_tail)
+        kept = marked.where(~F.col("_tail")).select(*ORDER_COLUMNS)
+        base = (marked.where(F.col("_touched") & ~F.col("_tail")).groupBy("CustomerID").agg(
+            F.count(F.lit(1)).alias("_base_orders"),
+            F.count_if("IsReturn").alias("_base_returns"),
+            F.max("InvoiceDate").alias("_base_last")))
+        unchanged_tail = (marked.where(F.col("_tail")).select(*ROLLUP_COLUMNS)
+                          .join(keys, ORDER_KEYS, "left_anti"))
+        tail = add_history(unchanged_tail.unionByName(affected), base=base)
+        self._bucketed(kept.unionByName(tail)).write.parquet(out)
+
     def orders(self) -> DataFrame:
         """The current order table, Recency filled with the median over all orders."""
         stored = self.spark.read.parquet(self.orders_path)
