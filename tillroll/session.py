@@ -78,11 +78,6 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     return base
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, using the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -100,4 +95,4 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 __all__ = ["build_session", "shared_dir", "ensure_checkpoint_dir", "job_dir",
-           "local_path", "path_exists", "delete_path"]
+           "path_exists", "delete_path"]
