@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_features, epoch_seconds, whole_days_between
 from tillroll.functions.columns import safe_ratio
-from tillroll.session import ensure_checkpoint_dir
+from tillroll import session
 
 ORDER_KEYS = ["InvoiceNo", "CustomerID", "Country"]
 
@@ -125,11 +125,6 @@ def fill_with_median(df: DataFrame, column: str, median_of: str | None = None) -
               .drop("_median"))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # Basket measures and calendar parts of an order, before any history.
 ROLLUP_COLUMNS = [
     "InvoiceNo", "CustomerID", "Country", "BasketSize", "UniqueProducts", "AvgPrice",
@@ -170,7 +165,7 @@ def orders_with_history(clean: DataFrame, cheap_below: float = 1.0,
     """
     orders = rolled_orders(clean, cheap_below)
     if materialize:
-        orders = _materialized(orders)
+        orders = session.materialize(orders)
     return add_history(orders)
 
 
@@ -186,7 +181,7 @@ def order_features(clean: DataFrame, cheap_below: float = 1.0,
     """
     hist = orders_with_history(clean, cheap_below, materialize)
     if materialize:
-        hist = _materialized(hist)
+        hist = session.materialize(hist)
     return fill_with_median(hist, "Recency").select(*ORDER_COLUMNS)
 
 

@@ -14,6 +14,10 @@ distributed passes instead:
 
 Quantiles interpolate linearly at position ``q * (n - 1)`` like NumPy's
 default, pandas' ``quantile`` and Spark's ``percentile``.
+
+The input values and the small bracket tables are each read several times,
+so they are checkpointed once (the function runs Spark jobs); otherwise
+every read would recompute the input's whole plan.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 _V = "_qv"
 
 
@@ -40,7 +46,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float],
         if not 0.0 <= q <= 1.0:
             raise ValueError("percentiles must lie in [0, 1]")
     eps = 3.0 / accuracy
-    vals = df.select(*by, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull())
+    vals = materialize(
+        df.select(*by, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull()))
 
     bracket_probs = []
     for q in qs:
@@ -62,7 +69,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float],
             F.col("_br")[2 * i].alias(f"_lo{i}"),
             F.col("_br")[2 * i + 1].alias(f"_hi{i}"),
         ]
-    stats = stats.select(*by, "n", "_min", "_max", *rank_cols)
+    stats = materialize(stats.select(*by, "n", "_min", "_max", *rank_cols))
 
     joined = vals.join(stats, by, "inner") if by else vals.crossJoin(F.broadcast(stats))
     # Pass 2: check the brackets.
@@ -84,7 +91,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float],
             F.when(lo_ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_below{i}"),
             F.col(f"_klo{i}"), F.col(f"_khi{i}"), F.col(f"_frac{i}"),
         ]
-    bounds = stats.select(*fixed)
+    bounds = materialize(stats.select(*fixed))
 
     # Pass 3: rank the distinct values inside each bracket.
     per_q = []

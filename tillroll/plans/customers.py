@@ -10,11 +10,13 @@ from tillroll.operators import business
 from tillroll.plans.io import write_table
 from tillroll.plans.lines import ORDERS_CTE, clean_lines_of, orders_of
 from tillroll.plans.sql import with_clean
-from tillroll.session import job_dir
+from tillroll.session import job_dir, materialize
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return business.customer_rfm(clean_lines_of(spark, data_dir))
+    """RFM table stored once: the segment and distribution jobs read it
+    several times, and each read would otherwise aggregate all lines."""
+    return materialize(business.customer_rfm(clean_lines_of(spark, data_dir)))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:

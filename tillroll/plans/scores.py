@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import evaluation, scores
 from tillroll.plans.io import persist_result
-from tillroll.plans.lines import orders_of
-from tillroll.plans.lines import ORDERS_CTE
+from tillroll.plans.lines import ORDERS_CTE, orders_of
 from tillroll.plans.sql import CURRENT_SCORES_CTE, with_clean, with_scores
-from tillroll.session import job_dir
+from tillroll.session import job_dir, materialize
 from tillroll.sources import tables
 from tillroll.sources.csv import write_csv
 
@@ -18,7 +17,10 @@ DEFAULT_MODEL = "m2011_a"
 
 
 def _scored(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL) -> DataFrame:
-    return scores.labelled_scores(tables.return_scores(spark, data_dir), model_version)
+    """Current labelled scores of one model, stored once for the evaluation
+    jobs that read them more than once."""
+    return materialize(scores.labelled_scores(tables.return_scores(spark, data_dir),
+                                              model_version))
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:

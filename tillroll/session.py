@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic, adaptive
 # execution with skew handling, and the RocksDB state store for streams.
@@ -66,6 +66,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and return the stored copy.
+
+    Used where a multi-pass algorithm reads the same input several times:
+    without it Spark recomputes the input's whole plan (scans and
+    aggregations) for every read. Runs one Spark job.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     """A folder for one job's outputs under the shared folder.
 
@@ -94,5 +105,5 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-__all__ = ["build_session", "shared_dir", "ensure_checkpoint_dir", "job_dir",
+__all__ = ["build_session", "shared_dir", "ensure_checkpoint_dir", "materialize", "job_dir",
            "path_exists", "delete_path"]
