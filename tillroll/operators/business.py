@@ -144,12 +144,15 @@ def approx_rfm_quantiles(rfm: DataFrame, accuracy: int = 10000) -> DataFrame:
              F.col("_q")[2].alias("p75"))
 
 
-def monetary_segments(rfm: DataFrame) -> DataFrame:
+def monetary_segments(rfm: DataFrame, rfm_is_stored: bool = True) -> DataFrame:
     """Low / Medium / High by the exact 1/3 and 2/3 quantiles of Monetary.
 
-    Edges are right-closed, so equal spends always share a segment.
+    Edges are right-closed, so equal spends always share a segment. Pass
+    ``rfm_is_stored=False`` for a lazy RFM plan, so the quantile passes do
+    not each aggregate all lines again.
     """
-    edges = exact_percentiles(rfm, "Monetary", {"e1": 1 / 3, "e2": 2 / 3}).drop("n")
+    edges = exact_percentiles(rfm, "Monetary", {"e1": 1 / 3, "e2": 2 / 3},
+                              store_input=not rfm_is_stored).drop("n")
     m = F.col("Monetary")
     seg = (F.when(m <= F.col("e1"), "Low").when(m <= F.col("e2"), "Medium")
             .otherwise("High"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import days_between, epoch_seconds, month_start
 from tillroll.functions.columns import ANONYMOUS
 from tillroll.operators.orders import ORDER_KEYS
+from tillroll import session
 from tillroll.operators.quantiles import exact_percentiles
 
 PAIR = ["CustomerID", "StockCode"]
@@ -39,10 +40,13 @@ def return_within_horizon(clean: DataFrame, horizon_days: int = 30) -> DataFrame
     ``horizon_days`` (after the order time, at most the horizon later).
 
     ``censored`` marks orders whose horizon passes the latest invoice time of
-    all lines, where the label is not yet known.
+    all lines, where the label is not yet known. Stores the sale orders once
+    (one Spark job).
     """
-    orders = sale_orders(clean).where(
-        ~F.col("IsReturn") & (F.col("CustomerID") != ANONYMOUS) & F.col("InvoiceDate").isNotNull())
+    # Read twice (products and the final join): stored once instead of
+    # aggregating all lines twice.
+    orders = session.materialize(sale_orders(clean).where(
+        ~F.col("IsReturn") & (F.col("CustomerID") != ANONYMOUS) & F.col("InvoiceDate").isNotNull()))
     products = (clean.where(~F.col("IsReturn") & (F.col("CustomerID") != ANONYMOUS))
                 .select(*ORDER_KEYS, "StockCode").distinct())
     sales = products.join(orders.select(*ORDER_KEYS, "InvoiceDate"), ORDER_KEYS, "inner")

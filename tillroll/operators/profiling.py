@@ -62,8 +62,13 @@ def describe(df: DataFrame, columns: Sequence[str], label: str = "column_name")
 
 
 def describe_long(long: DataFrame, label: str, value: str,
-                  no_std: Sequence[str] = (), order: Sequence[str] | None = None) -> DataFrame:
-    """:func:`describe` over a long ``(label, value)`` table."""
+                  no_std: Sequence[str] = (), order: Sequence[str] | None = None,
+                  store_input: bool = False) -> DataFrame:
+    """:func:`describe` over a long ``(label, value)`` table.
+
+    ``store_input`` stores the values once for the quantile passes; leave it
+    off when the long table is a projection of a scan or of a stored table.
+    """
     stats = long.groupBy(label).agg(
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
@@ -71,7 +76,8 @@ def describe_long(long: DataFrame, label: str, value: str,
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    quart = exact_percentiles(long, value, QUARTILES, by=[label]).drop("n")
+    quart = exact_percentiles(long, value, QUARTILES, by=[label],
+                              store_input=store_input).drop("n")
     out = stats.join(quart, label, "left")
     std = F.col("std")
     if no_std:

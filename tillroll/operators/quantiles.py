@@ -33,11 +33,16 @@ _V = "_qv"
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float],
-                      by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
+                      by: Sequence[str] = (), accuracy: int = 10000,
+                      store_input: bool = True) -> DataFrame:
     """One row per group of ``by`` with one column per entry of ``probs``.
 
     Null values are ignored; a group without values gets no row (join to the
     group list if nulls are wanted). Output columns: ``*by, n, *probs``.
+
+    ``store_input`` keeps one copy of the values for the three passes; turn
+    it off when ``df`` is already stored or is a plain scan, which is cheaper
+    to read again than to copy.
     """
     by = list(by)
     names = list(probs)
@@ -46,8 +51,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float],
         if not 0.0 <= q <= 1.0:
             raise ValueError("percentiles must lie in [0, 1]")
     eps = 3.0 / accuracy
-    vals = materialize(
-        df.select(*by, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull()))
+    vals = df.select(*by, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull())
+    if store_input:
+        vals = materialize(vals)
 
     bracket_probs = []
     for q in qs:

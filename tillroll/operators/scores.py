@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ANONYMOUS, is_credit_note, safe_ratio
+from tillroll.session import materialize
 
 SCORE_COLUMNS = ["score_id", "model_version", "invoice_no", "customer_id", "country", "score",
                  "scored_at"]
@@ -65,7 +66,8 @@ def invoice_months(lines: DataFrame) -> DataFrame:
 def score_coverage(scores: DataFrame, lines: DataFrame) -> DataFrame:
     """Per model: how many line invoices carry a current non-null score, and
     how many scored invoices are unknown, rescored or currently null."""
-    known = lines.select("invoice_no").distinct().withColumn("_known", F.lit(True))
+    # Read twice (count and join): stored once (one Spark job).
+    known = materialize(lines.select("invoice_no").distinct().withColumn("_known", F.lit(True)))
     invoices = known.agg(F.count(F.lit(1)).alias("invoices"))
     cur = current_scores(scores).join(known, "invoice_no", "left")
     is_known = F.coalesce(F.col("_known"), F.lit(False))

@@ -67,14 +67,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and return the stored copy.
+    """Write ``df`` once as Parquet under the shared folder and return the
+    stored copy.
 
     Used where a multi-pass algorithm reads the same input several times:
     without it Spark recomputes the input's whole plan (scans and
-    aggregations) for every read. Runs one Spark job.
+    aggregations) for every read. One Spark job; unlike ``checkpoint()``,
+    which computes an uncached plan twice, and later reads get Parquet
+    column pruning and filter pushdown. Surviving a lost executor needs
+    nothing more, because the copy lives on shared storage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/tillroll/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
