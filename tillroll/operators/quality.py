@@ -64,7 +64,7 @@ def _metric_exprs(df: DataFrame, columns: list[str]) -> dict[str, Column]:
 def quality_metrics(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Long metric rows ``(ordinal, metric, value double, time timestamp_ntz)``.
 
-    ``columns`` names the data columns to judge (default: all of ``df``);
+    ``columns`` names the data columns to measure (default: all of ``df``);
     metrics whose column is absent are left out, except the three distinct
     counts, which stay as null.
     """
