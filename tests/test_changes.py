@@ -42,3 +42,26 @@ def test_store_merge_is_in_place_and_idempotent(spark, scratch):
     assert first == [(1, 10), (2, 10), (3, 4), (4, 10), (6, 10), (7, 10), (8, 10)]
     store.merge(changes)
     assert sorted((r.line_id, r.quantity) for r in store.lines().collect()) == first
+
+
+def test_score_store_merges_idempotently(spark, scratch):
+    from tillroll.plans.score_store import ScoreStore
+    schema = ("score_id bigint, model_version string, invoice_no string, customer_id string, "
+              "country string, score double, scored_at timestamp_ntz")
+    first = spark.createDataFrame([
+        (1, "a", "100", "7", "UK", 0.2, T(2011, 1, 1)),
+        (2, "a", "101", None, "UK", 0.9, T(2011, 1, 1)),
+        (3, "b", "100", "7", "UK", 0.4, T(2011, 1, 1)),
+    ], schema)
+    later = spark.createDataFrame([
+        (4, "a", "100", "7", "UK", None, T(2011, 2, 1)),
+        (5, "a", "101", None, "UK", 0.1, T(2011, 1, 1)),   # same time, larger id wins
+        (2, "a", "101", None, "UK", 0.9, T(2011, 1, 1)),   # sent again
+    ], schema)
+    store = ScoreStore(spark, scratch, buckets=4)
+    store.merge(first)
+    store.merge(later)
+    store.merge(later)
+    cur = {(r.model_version, r.invoice_no): (r.score_id, r.score, r.rescored)
+           for r in store.current().collect()}
+    assert cur == {("a", "100"): (4, None, 2), ("a", "101"): (5, 0.1, 2), ("b", "100"): (3, 0.4, 1)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import evaluation, scores
-from tillroll.plans.io import persist_result
 from tillroll.plans.lines import ORDERS_CTE, orders_of
 from tillroll.plans.sql import CURRENT_SCORES_CTE, with_clean, with_scores
 from tillroll.session import job_dir, materialize
@@ -24,9 +23,11 @@ def _scored(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MOD
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest score per model and invoice, stored as the current-score table."""
-    cur = scores.current_scores(tables.return_scores(spark, data_dir))
-    return persist_result(spark, cur, "current_scores", "scores")
+    """Latest score per model and invoice, merged into a current-score table."""
+    from tillroll.plans.score_store import ScoreStore
+    store = ScoreStore(spark, job_dir(spark, "score_store"))
+    store.merge(tables.return_scores(spark, data_dir))
+    return store.current()
 
 
 def prediction_table(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MODEL
