@@ -25,3 +25,55 @@ def test_monthly_sales_reads_only_needed_columns(spark, small_dir):
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     for unused in ("loaded_at", "description", "stock_code", "line_id"):
         assert unused not in schema
+
+
+def _window_partitions(plan):
+    """Partition specs of the Window nodes in a physical plan string."""
+    specs = []
+    for line in plan.split("\n"):
+        text = line.strip(" :+-")
+        if text.startswith("Window ["):
+            depth, groups, start = 0, [], None
+            for i, ch in enumerate(text):
+                if ch == "[":
+                    if depth == 0:
+                        start = i + 1
+                    depth += 1
+                elif ch == "]":
+                    depth -= 1
+                    if depth == 0:
+                        groups.append(text[start:i])
+            specs.append(groups[1] if len(groups) > 1 else "")
+    return specs
+
+
+SKEW_SENSITIVE = [lines.orders_of, reports.duplicate_line_report]
+
+
+@pytest.mark.parametrize("job", SKEW_SENSITIVE, ids=[j.__name__ for j in SKEW_SENSITIVE])
+def test_windows_over_lines_are_partitioned(spark, small_dir, job):
+    specs = _window_partitions(_plan(job(spark, small_dir)))
+    assert all(spec.strip() for spec in specs), specs
+
+
+def test_history_window_is_split_below_the_customer(spark, small_dir):
+    from tillroll.operators.cleaning import clean_lines
+    from tillroll.operators.orders import orders_with_history
+    from tillroll.sources import tables
+    hist = orders_with_history(clean_lines(tables.invoice_lines(spark, small_dir)))
+    specs = _window_partitions(_plan(hist))
+    # The per-order window is keyed by customer and hour bucket; only the
+    # small per-bucket summary is windowed by customer alone.
+    assert any("CustomerID" in s and "_bucket" in s for s in specs)
+    assert all(s.strip() for s in specs)
+
+
+def test_return_linking_windows_use_time_buckets(spark, small_dir):
+    from tillroll.plans import returns
+    for job in (returns.linked_return_gaps, returns.return_within_30d_label):
+        specs = _window_partitions(_plan(job(spark, small_dir)))
+        # Line-level windows are keyed by (customer, product, time bucket);
+        # a window by (customer, product) alone only runs over the
+        # per-bucket summary, one row per pair and bucket.
+        assert any("_b" in s for s in specs), specs
+        assert all("CustomerID" in s and "StockCode" in s for s in specs), specs
