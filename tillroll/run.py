@@ -1,6 +1,6 @@
 """Command-line runner for the jobs.
 
-    spark-submit --py-files tillroll.zip -m tillroll.run JOB DATA_DIR [OUTPUT]
+    spark-submit --py-files tillroll.zip tillroll/run.py JOB DATA_DIR [OUTPUT]
     python -m tillroll.run --list
 
 Runs one job of :mod:`tillroll.plans` over the tables in DATA_DIR. With
