@@ -45,3 +45,20 @@ def test_split_counts(spark, fitted, scratch):
     assert all(a.splits >= b.splits for a, b in zip(top, top[1:]))
     # 5 trees of depth 3 have at most 5 * 7 split nodes.
     assert sum(r.splits for r in top) <= 35
+
+
+def test_classifier_job_holds_out_and_scores_consistently(spark, data_root):
+    from tillroll.operators.evaluation import roc_auc
+    from tillroll.plans import training
+    folder = f"{data_root}/sf0.01"
+    preds = training.train_return_classifier(spark, folder)
+    auc = roc_auc(preds.select(F.col("TrueReturn").alias("label"),
+                               F.col("ProbReturn").alias("score"))).collect()[0].auc
+    assert auc >= 0.75
+    exported = {(r.InvoiceNo, r.CustomerID, r.Country): r.ProbReturn for r in preds.collect()}
+    rescored = training.score_orders_with_model(spark, folder).collect()
+    again = {(r.InvoiceNo, r.CustomerID, r.Country): r.ProbReturn for r in rescored}
+    assert len(again) > len(exported)
+    assert all(abs(again[k] - v) < 1e-12 for k, v in exported.items())
+    top = training.feature_importance(spark, folder).collect()
+    assert 0 < len(top) <= 15 and all(r.feature in MODEL_FEATURES for r in top)
