@@ -62,3 +62,12 @@ def test_classifier_job_holds_out_and_scores_consistently(spark, data_root):
     assert all(abs(again[k] - v) < 1e-12 for k, v in exported.items())
     top = training.feature_importance(spark, folder).collect()
     assert 0 < len(top) <= 15 and all(r.feature in MODEL_FEATURES for r in top)
+
+
+def test_thirty_day_classifier_holds_out(spark, data_root):
+    from tillroll.operators.evaluation import roc_auc
+    from tillroll.plans import training
+    preds = training.train_return_classifier_30d(spark, f"{data_root}/sf0.01")
+    rows = preds.select(F.col("TrueReturn").alias("label"), F.col("ProbReturn").alias("score"))
+    assert rows.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    assert roc_auc(rows).collect()[0].auc >= 0.55
