@@ -82,3 +82,22 @@ def test_stream_feed_redelivery(spark, scratch):
     assert [(r.feed_file, r.row_num, r.bad_fields) for r in store.quarantine().collect()] == [
         ("f1", 2, "quantity")]
     assert store.lines().where(F.col("customer_id") == "5").count() == 1
+
+
+def test_changelog_compaction_keeps_current_rows(spark, scratch):
+    from tillroll.streaming.changelog import Changelog
+    log = Changelog(os.path.join(scratch, "log"), ["k"], partition_by=["p"])
+    schema = "k string, p int, v double"
+    log.append(spark.createDataFrame([("a", 1, 1.0), ("b", 1, 2.0)], schema), 0)
+    log.append(spark.createDataFrame([("a", 1, 3.0)], schema), 1)
+    before = sorted(tuple(r) for r in log.current(spark).select("k", "p", "v").collect())
+    assert log.compact(spark) == 1
+    assert sorted(tuple(r) for r in log.current(spark).select("k", "p", "v").collect()) == before
+    log.append(spark.createDataFrame([("b", 1, 5.0), ("c", 2, 6.0)], schema), 2)
+    log.append(spark.createDataFrame([("b", 1, 5.0), ("c", 2, 6.0)], schema), 2)  # replayed
+    got = sorted(tuple(r) for r in log.current(spark).select("k", "p", "v").collect())
+    assert got == [("a", 1, 3.0), ("b", 1, 5.0), ("c", 2, 6.0)]
+    assert sorted(tuple(r) for r in log.current(spark, F.col("p") == 2).select("k", "p", "v").collect()) == [
+        ("c", 2, 6.0)]
+    assert log.compact(spark) == 2 and log.compact(spark) == 2
+    assert sorted(tuple(r) for r in log.current(spark).select("k", "p", "v").collect()) == got

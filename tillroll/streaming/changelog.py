@@ -1,14 +1,23 @@
 """A replay-safe changelog of keyed rows written by a streaming query.
 
 A stateful aggregation in update mode emits, per micro-batch, the keys whose
-value changed. Each batch is appended tagged with its batch id; the current
-table is the row of the highest batch id per key. If a batch is replayed
-after a failure, Spark emits the same rows again for the same id, so the
-current table is unchanged.
+value changed. Each batch is appended tagged with its batch id
+(``_epoch``); the current table is the row of the highest batch id per key.
+If a batch is replayed after a failure, Spark emits the same rows again for
+the same id, so the current table is unchanged.
+
+Compaction keeps reads bounded as the log grows: :meth:`Changelog.compact`
+writes the current rows as a snapshot into a new folder named after the
+last batch it covers, and readers combine the newest complete snapshot
+with the log batches after it only: every log file holds one batch, so
+Parquet statistics let the ``_epoch`` filter skip older files.
+Nothing is overwritten, so a compaction cut short leaves no trace that
+readers would use.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -20,26 +29,78 @@ from tillroll.session import path_exists
 EPOCH = "_epoch"
 
 
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 @dataclass
 class Changelog:
     path: str
     keys: Sequence[str]
     partition_by: Sequence[str] = field(default_factory=tuple)
 
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}/snapshots"
+
     def append(self, batch: DataFrame, epoch_id: int) -> None:
-        writer = batch.withColumn(EPOCH, F.lit(int(epoch_id))).write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.path)
+        (batch.withColumn(EPOCH, F.lit(int(epoch_id))).write.mode("append")
+         .partitionBy(*self.partition_by).parquet(self.log_path))
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return path_exists(spark, self.log_path)
 
-    def current(self, spark: SparkSession, where: F.Column | None = None) -> DataFrame:
-        """Latest row per key (one aggregation; ``where`` prunes partitions)."""
-        log = spark.read.parquet(self.path)
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """(last batch id, folder) of the newest snapshot whose write completed."""
+        best = None
+        for name in _list_dirs(spark, self.snapshot_root):
+            epoch = int(name.split("-")[0])
+            folder = f"{self.snapshot_root}/{name}"
+            if path_exists(spark, f"{folder}/_SUCCESS") and (best is None or epoch > best[0]):
+                best = (epoch, folder)
+        return best
+
+    def _rows(self, spark: SparkSession, where: F.Column | None) -> DataFrame:
+        log = spark.read.parquet(self.log_path)
+        snap = self._latest_snapshot(spark)
+        if snap is not None:
+            log = log.where(F.col(EPOCH) > F.lit(snap[0]))
+            stored = spark.read.parquet(snap[1]).withColumn(EPOCH, F.lit(snap[0]))
+            log = stored.unionByName(log.select(*stored.columns))
         if where is not None:
             log = log.where(where)
+        return log
+
+    def current(self, spark: SparkSession, where: F.Column | None = None) -> DataFrame:
+        """Latest row per key (one aggregation; ``where`` prunes partitions)."""
+        log = self._rows(spark, where)
         values = [c for c in log.columns if c not in self.keys and c != EPOCH]
         latest = F.max_by(F.struct(*values), F.col(EPOCH))
         return log.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the current rows; returns the last batch id covered."""
+        if not self.exists(spark):
+            return None
+        last = spark.read.parquet(self.log_path).agg(F.max(EPOCH)).collect()[0][0]
+        if last is None:
+            return None
+        snap = self._latest_snapshot(spark)
+        if snap is not None and snap[0] >= last:
+            return snap[0]
+        rows = self._rows(spark, F.col(EPOCH) <= F.lit(int(last)))
+        values = [c for c in rows.columns if c not in self.keys and c != EPOCH]
+        latest = F.max_by(F.struct(*values), F.col(EPOCH))
+        current = rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+        folder = f"{self.snapshot_root}/{int(last)}-{uuid.uuid4().hex[:8]}"
+        current.write.partitionBy(*self.partition_by).parquet(folder)
+        return int(last)

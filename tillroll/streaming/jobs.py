@@ -24,12 +24,23 @@ from tillroll.streaming.changelog import Changelog
 from tillroll.streaming.sources import delivered_feed, landed_lines
 
 CATCH_UP = {"availableNow": True}
+# Micro-batches between changelog snapshots.
+COMPACT_EVERY = 50
 
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or CATCH_UP))
 
 
+def _appender(log: Changelog):
+    """foreachBatch function: append the batch, snapshot every few batches."""
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        log.append(batch, epoch_id)
+        if epoch_id and epoch_id % COMPACT_EVERY == 0:
+            log.compact(batch.sparkSession)
+    return append
+
+
 # Clean lines -------------------------------------------------------------
 
 def start_clean_lines(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -92,6 +103,8 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, out_dir: str,
             days = [r[0] for r in batch.select("day").distinct().collect()]
         finally:
             batch.unpersist()
+        if epoch_id and epoch_id % COMPACT_EVERY == 0:
+            log.compact(batch.sparkSession)
         if not days:
             return
         touched = log.current(batch.sparkSession, F.col("day").isin(days))
@@ -131,7 +144,7 @@ def start_order_totals(spark: SparkSession, landing_dir: str, out_dir: str,
         F.max("loaded_at").alias("last_loaded_at")))
     log = _order_changelog(out_dir)
     writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda b, e: log.append(b, e))
+              .foreachBatch(_appender(log))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     return _trigger(writer, trigger).start()
 
@@ -162,7 +175,7 @@ def start_customer_state(spark: SparkSession, landing_dir: str, out_dir: str,
         F.max("InvoiceDate").alias("last_order"))
     log = _customer_changelog(out_dir)
     writer = (per_order.writeStream.outputMode("update")
-              .foreachBatch(lambda b, e: log.append(b, e))
+              .foreachBatch(_appender(log))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     return _trigger(writer, trigger).start()
 
