@@ -77,3 +77,19 @@ def test_return_linking_windows_use_time_buckets(spark, small_dir):
         # per-bucket summary, one row per pair and bucket.
         assert any("_b" in s for s in specs), specs
         assert all("CustomerID" in s and "StockCode" in s for s in specs), specs
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from tests.helpers import same_rows
+    from tillroll.plans import reports, returns
+    jobs = [lines.orders_of, reports.late_arrival_report, returns.linked_return_gaps,
+            reports.ingest_invoice_feed, sales.weekly_sales]
+    before = [job(spark, small_dir).collect() for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [job(spark, small_dir).collect() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for job, b, a in zip(jobs, before, after):
+        assert same_rows(b, a), job.__name__
