@@ -56,6 +56,7 @@ CASES = [
     ("auc_by_month", scores.auc_by_month, scores.AUC_BY_MONTH_SQL),
     ("score_coverage", scores.score_coverage, scores.SCORE_COVERAGE_SQL),
     ("profile_columns", quality.profile_columns, quality.PROFILE_COLUMNS_SQL),
+    ("dataset_profile", quality.dataset_profile, quality.DATASET_PROFILE_SQL),
     ("customer_return_profile", customers.customer_return_profile,
      customers.CUSTOMER_RETURN_PROFILE_SQL),
     ("sales_by_weekday_hour", customers.sales_by_weekday_hour, customers.SALES_BY_WEEKDAY_HOUR_SQL),

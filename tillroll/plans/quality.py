@@ -192,3 +192,41 @@ UNION ALL
 SELECT 9 AS position, 'country' AS column_name, 'string' AS data_type, COUNT(country) AS non_null, COUNT(*) - COUNT(country) AS nulls, COUNT(DISTINCT country) AS distinct_values FROM invoice_lines
 UNION ALL
 SELECT 10 AS position, 'loaded_at' AS column_name, 'timestamp_ntz' AS data_type, COUNT(loaded_at) AS non_null, COUNT(*) - COUNT(loaded_at) AS nulls, COUNT(DISTINCT loaded_at) AS distinct_values FROM invoice_lines"""
+
+
+DATASET_PROFILE_SQL = with_clean("\n" + """
+SELECT 'raw' AS stage, 1 AS position, 'InvoiceNo' AS column_name, 'string' AS data_type, COUNT(invoice_no) AS non_null, COUNT(*) - COUNT(invoice_no) AS nulls, COUNT(DISTINCT invoice_no) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 2 AS position, 'StockCode' AS column_name, 'string' AS data_type, COUNT(stock_code) AS non_null, COUNT(*) - COUNT(stock_code) AS nulls, COUNT(DISTINCT stock_code) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 3 AS position, 'Description' AS column_name, 'string' AS data_type, COUNT(description) AS non_null, COUNT(*) - COUNT(description) AS nulls, COUNT(DISTINCT description) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 4 AS position, 'Quantity' AS column_name, 'bigint' AS data_type, COUNT(quantity) AS non_null, COUNT(*) - COUNT(quantity) AS nulls, COUNT(DISTINCT quantity) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 5 AS position, 'InvoiceDate' AS column_name, 'timestamp_ntz' AS data_type, COUNT(invoice_date) AS non_null, COUNT(*) - COUNT(invoice_date) AS nulls, COUNT(DISTINCT invoice_date) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 6 AS position, 'UnitPrice' AS column_name, 'double' AS data_type, COUNT(unit_price) AS non_null, COUNT(*) - COUNT(unit_price) AS nulls, COUNT(DISTINCT unit_price) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 7 AS position, 'CustomerID' AS column_name, 'string' AS data_type, COUNT(regexp_replace(customer_id, '\\.0$', '')) AS non_null, COUNT(*) - COUNT(regexp_replace(customer_id, '\\.0$', '')) AS nulls, COUNT(DISTINCT regexp_replace(customer_id, '\\.0$', '')) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'raw' AS stage, 8 AS position, 'Country' AS column_name, 'string' AS data_type, COUNT(country) AS non_null, COUNT(*) - COUNT(country) AS nulls, COUNT(DISTINCT country) AS distinct_values FROM invoice_lines
+UNION ALL
+SELECT 'clean', 1, 'InvoiceNo', 'string', COUNT(InvoiceNo), COUNT(*) - COUNT(InvoiceNo), COUNT(DISTINCT InvoiceNo) FROM clean
+UNION ALL
+SELECT 'clean', 2, 'StockCode', 'string', COUNT(StockCode), COUNT(*) - COUNT(StockCode), COUNT(DISTINCT StockCode) FROM clean
+UNION ALL
+SELECT 'clean', 3, 'Description', 'string', COUNT(Description), COUNT(*) - COUNT(Description), COUNT(DISTINCT Description) FROM clean
+UNION ALL
+SELECT 'clean', 4, 'Quantity', 'bigint', COUNT(Quantity), COUNT(*) - COUNT(Quantity), COUNT(DISTINCT Quantity) FROM clean
+UNION ALL
+SELECT 'clean', 5, 'InvoiceDate', 'timestamp_ntz', COUNT(InvoiceDate), COUNT(*) - COUNT(InvoiceDate), COUNT(DISTINCT InvoiceDate) FROM clean
+UNION ALL
+SELECT 'clean', 6, 'UnitPrice', 'double', COUNT(UnitPrice), COUNT(*) - COUNT(UnitPrice), COUNT(DISTINCT UnitPrice) FROM clean
+UNION ALL
+SELECT 'clean', 7, 'CustomerID', 'string', COUNT(CustomerID), COUNT(*) - COUNT(CustomerID), COUNT(DISTINCT CustomerID) FROM clean
+UNION ALL
+SELECT 'clean', 8, 'Country', 'string', COUNT(Country), COUNT(*) - COUNT(Country), COUNT(DISTINCT Country) FROM clean
+UNION ALL
+SELECT 'clean', 9, 'IsReturn', 'boolean', COUNT(IsReturn), COUNT(*) - COUNT(IsReturn), COUNT(DISTINCT IsReturn) FROM clean
+UNION ALL
+SELECT 'clean', 10, 'TotalPrice', 'double', COUNT(TotalPrice), COUNT(*) - COUNT(TotalPrice), COUNT(DISTINCT TotalPrice) FROM clean""")
