@@ -42,19 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     the session runs in local mode (tests, a laptop), a fresh folder is made
     and registered as the checkpoint folder so that ``checkpoint()`` works.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    made = tempfile.mkdtemp(prefix="tillroll-")
-    spark.conf.set("spark.checkpoint.dir", made)
-    sc.setCheckpointDir(made)
-    return made
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -79,7 +77,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = f"{shared_dir(df.sparkSession)}/tillroll/stored/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
