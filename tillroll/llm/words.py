@@ -37,13 +37,13 @@ _BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(n, _BASE, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-_POWERS = _powers(4096)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,31 +59,41 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of texts, given the bytes that separate words."""
+    """Hashes the words of texts, given the bytes that separate words.
+
+    With ``prefix``, every text gives two rows: the hashes of its words and those
+    of their first ``prefix`` bytes.
+    """
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, prefix: int = 0):
         self.inside = np.ones(256, bool)
         self.inside[list(separators)] = False
+        self.values = np.where(self.inside, _BYTE, np.uint64(0))
+        self.prefix = prefix
+        self.powers = _powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES)
 
     def _slice(self, data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and first byte of each word in ``data``; a word never crosses ``breaks``."""
+        """Hash and first byte of each word in ``data``; a word never crosses
+        ``breaks``. A word's hash is a polynomial of its bytes: the difference of
+        two running sums, scaled back to where the word starts."""
+        if len(data) > len(self.powers[0]):
+            self.powers = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
         inside = self.inside[data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         breaks = breaks[breaks < len(data)]
         first[breaks] = inside[breaks]
         starts = np.flatnonzero(first)
-        if not len(starts):
-            return np.zeros(0, np.uint64), starts
-        place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data))) \
-            if starts[0] == 0 else np.concatenate([
-                np.zeros(starts[0], np.int64),
-                np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))])
-        longest = int(place.max()) + 1
-        powers = _POWERS if longest <= len(_POWERS) else _powers(longest)
-        values = _BYTE[data] * powers[place]
-        values[~inside] = 0
-        return mix(np.add.reduceat(values, starts)), starts
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.powers[0][:len(data)], out=sums[1:])
+        # Separators add nothing, so the next word's start serves as the end.
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        hashes = (sums[ends] - sums[starts]) * self.powers[1][starts]
+        if self.prefix:
+            near = np.minimum(starts + self.prefix, ends)
+            hashes = np.stack([hashes, (sums[near] - sums[starts]) * self.powers[1][starts]
+                               + np.uint64(self.prefix)])
+        return mix(hashes), starts
 
     def rows(self, column: pa.Array) -> Iterator[np.ndarray]:
         """For each row of a string column, the hashes of its words in order."""
@@ -100,7 +110,7 @@ class WordHasher:
             hashes, starts = self._slice(data[low:high], ends[row:last] - low)
             cuts = np.searchsorted(starts, ends[row:last + 1] - low)
             for k in range(last - row):
-                yield hashes[cuts[k]:cuts[k + 1]]
+                yield hashes[..., cuts[k]:cuts[k + 1]]
             row = last
 
     def _long(self, text: np.ndarray) -> np.ndarray:
@@ -114,7 +124,7 @@ class WordHasher:
                 end += int(stop[0]) if len(stop) else len(run)
             parts.append(self._slice(text[at:end], none)[0])
             at = end
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+        return np.concatenate(parts, -1) if parts else self._slice(text, none)[0]
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
