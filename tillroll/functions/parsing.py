@@ -14,12 +14,13 @@ from tillroll.functions.columns import col
 # Tokens that mean "no value" in delivered files.
 NULL_TOKENS = ("", "NA", "N/A")
 
-QUANTITY_PATTERN = r"^-?[0-9]+(\.0)?$"
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-CUSTOMER_PATTERN = r"^[0-9]+(\.0)?$"
+# ``\\z`` is the very end; ``$`` would also match before a final line break.
+QUANTITY_PATTERN = r"^-?[0-9]+(\.0)?\z"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+CUSTOMER_PATTERN = r"^[0-9]+(\.0)?\z"
 # Month/day/year with optional zero padding, or ISO with seconds.
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 US_DATE_FORMAT = "M/d/yyyy H:mm"
 ISO_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -32,7 +33,7 @@ def normalize_field(c: str | Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """Whole units with an optional ``.0`` suffix -> bigint, else null."""
-    digits = F.regexp_replace(text, r"\.0$", "")
+    digits = F.regexp_replace(text, r"\.0\z", "")
     return F.when(text.rlike(QUANTITY_PATTERN), digits.try_cast("bigint"))
 
 
@@ -43,7 +44,7 @@ def parse_price(text: Column) -> Column:
 
 def parse_customer(text: Column) -> Column:
     """Digits with an optional ``.0`` suffix -> the digits, else null."""
-    return F.when(text.rlike(CUSTOMER_PATTERN), F.regexp_replace(text, r"\.0$", ""))
+    return F.when(text.rlike(CUSTOMER_PATTERN), F.regexp_replace(text, r"\.0\z", ""))
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:

@@ -54,16 +54,17 @@ def return_within_horizon(clean: DataFrame, horizon_days: int = 30) -> DataFrame
                            & F.col("InvoiceDate").isNotNull())
                .select(*PAIR, "InvoiceDate"))
 
-    # Events per pair: returns sort before sales at the same instant, so the
-    # rows after a sale hold only strictly later returns.
+    # Events per pair, latest first: at the same instant sales sort before
+    # returns, so the rows before a sale hold only strictly later returns. The
+    # frame grows from row to row, so a pair with many events takes linear time.
     ev = (sales.select(*PAIR, "InvoiceDate", F.lit(1).alias("_kind"),
                        F.struct(*ORDER_KEYS).alias("_order"))
           .unionByName(returns.select(*PAIR, "InvoiceDate", F.lit(0).alias("_kind"),
                                       F.lit(None).cast(_ORDER_STRUCT).alias("_order")))
           .withColumn("_b", _bucket("InvoiceDate", horizon_days)))
     ret_time = F.when(F.col("_kind") == 0, F.col("InvoiceDate"))
-    w = (Window.partitionBy(*PAIR, "_b").orderBy("InvoiceDate", "_kind")
-         .rowsBetween(1, Window.unboundedFollowing))
+    w = (Window.partitionBy(*PAIR, "_b").orderBy(F.desc("InvoiceDate"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, -1))
     nxt_in_bucket = F.min(ret_time).over(w)
     first_ret = (returns.withColumn("_b", _bucket("InvoiceDate", horizon_days) - 1)
                  .groupBy(*PAIR, "_b").agg(F.min("InvoiceDate").alias("_next_bucket_ret")))

@@ -85,14 +85,14 @@ class OrderFeatureStore:
         unseen = fresh.join(stored_ids, "line_id", "left_anti")
         unseen.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET) \
             .parquet(self.lines_path)
-        try:
-            keys = self.spark.read.parquet(f"{stage}/keys")
-            self._refresh(keys, in_touched, f"{stage}/orders")
-            (self.spark.read.parquet(f"{stage}/orders").hint("rebalance", BUCKET)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.orders_path))
-        finally:
-            delete_path(self.spark, stage)
+        keys = self.spark.read.parquet(f"{stage}/keys")
+        self._refresh(keys, in_touched, f"{stage}/orders")
+        (self.spark.read.parquet(f"{stage}/orders").hint("rebalance", BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.orders_path))
+        # Removed only now: had the write failed, the staging copy would hold
+        # the only complete version of the touched buckets.
+        delete_path(self.spark, stage)
         return touched
 
     def _refresh(self, keys: DataFrame, in_touched: F.Column, out: str) -> None:

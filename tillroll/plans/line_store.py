@@ -54,10 +54,10 @@ class LineStore:
         merged = apply_line_changes(current.select(*INVOICE_LINE_COLUMNS), changes)
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         merged.withColumn(BUCKET, self._bucket()).write.parquet(staging)
-        try:
-            (self.spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.table_path))
-        finally:
-            delete_path(self.spark, staging)
+        # If this write fails, the staging copy stays: it then holds the only
+        # complete version of the touched buckets.
+        (self.spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.table_path))
+        delete_path(self.spark, staging)
         return touched

@@ -59,10 +59,10 @@ class ScoreStore:
         history = self.spark.read.parquet(self.history_path).where(in_touched)
         stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
         current_scores(history.drop(BUCKET)).withColumn(BUCKET, self._bucket()).write.parquet(stage)
-        try:
-            (self.spark.read.parquet(stage).hint("rebalance", BUCKET)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.current_path))
-        finally:
-            delete_path(self.spark, stage)
+        # If this write fails, the staging copy stays: it then holds the only
+        # complete version of the touched buckets.
+        (self.spark.read.parquet(stage).hint("rebalance", BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.current_path))
+        delete_path(self.spark, stage)
         return touched

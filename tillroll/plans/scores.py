@@ -208,11 +208,10 @@ BEST_F1_THRESHOLD_SQL = with_scores("""
 cum AS (SELECT score, SUM(pos) OVER (ORDER BY score DESC) AS tp, SUM(neg) OVER (ORDER BY score DESC) AS fp,
                SUM(pos) OVER () AS P FROM c),
 m AS (SELECT score, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
-             CASE WHEN P = 0 THEN 0 ELSE tp / P END AS recall FROM cum WHERE P > 0),
-f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0
-                     ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)
+             CASE WHEN P = 0 THEN 0 ELSE tp / P END AS recall,
+             2 * tp / (tp + fp + P) AS f1 FROM cum WHERE P > 0)
 SELECT t.threshold, t.precision, t.recall, t.f1 FROM (SELECT 1) d LEFT JOIN (
-  SELECT score AS threshold, precision, recall, f1 FROM f ORDER BY f1 DESC, score DESC LIMIT 1) t ON true""")
+  SELECT score AS threshold, precision, recall, f1 FROM m ORDER BY f1 DESC, score DESC LIMIT 1) t ON true""")
 
 AUC_BY_COUNTRY_SQL = with_scores("""
 , c AS (SELECT country, score, SUM(label) AS pos, SUM(1 - label) AS neg FROM scored GROUP BY 1, 2),

@@ -19,8 +19,9 @@ from tillroll.sources import tables
 from tillroll.sources.csv import write_csv
 
 _LOCK = threading.Lock()
-# Fitted models per (application, input folder, cutoff, target): fitting
-# 100 trees is the slowest step, so one session fits each model once.
+# Fitted models per (application, input folder and state, cutoff, target):
+# fitting 100 trees is the slowest step, so one session fits each model once
+# and again only when the lines change.
 _MODELS: dict[tuple, tuple[PipelineModel, DataFrame]] = {}
 
 
@@ -65,13 +66,20 @@ def _stored_training_rows(spark: SparkSession, data_dir: str, cutoff: str) -> Da
     return spark.read.parquet(path)
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when a file of the invoice lines is added, removed or rewritten."""
+    files = tables.invoice_lines(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def fitted_return_model(spark: SparkSession, data_dir: str,
                         cutoff: str = dataset.DEFAULT_CUTOFF,
                         params: model.BoostingParams = model.BoostingParams()
                         ) -> tuple[PipelineModel, DataFrame]:
     """The classifier fitted on the training orders, and the stored training
-    table it came from (fitted once per session, folder and settings)."""
-    key = (spark.sparkContext.applicationId, data_dir, cutoff, params, "return")
+    table it came from (fitted once per session, input and settings)."""
+    key = (spark.sparkContext.applicationId, data_dir, _input_state(spark, data_dir), cutoff, params, "return")
     with _LOCK:
         if key not in _MODELS:
             rows = _stored_training_rows(spark, data_dir, cutoff)
@@ -175,7 +183,7 @@ def train_return_classifier_30d(spark: SparkSession, data_dir: str,
                                 cutoff: str = dataset.DEFAULT_CUTOFF) -> DataFrame:
     """Predict a return within 30 days of a sale, exported as headed CSV."""
     params = model.BoostingParams()
-    key = (spark.sparkContext.applicationId, data_dir, cutoff, params, "30d")
+    key = (spark.sparkContext.applicationId, data_dir, _input_state(spark, data_dir), cutoff, params, "30d")
     with _LOCK:
         if key not in _MODELS:
             path = f"{job_dir(spark, 'model_input_30d')}/rows"

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.columns import customer_key
-from tillroll.functions.parsing import ISO_DATE_FORMAT, US_DATE_FORMAT, parse_invoice_time
+from tillroll.functions.parsing import (
+    ISO_DATE_FORMAT, US_DATE_FORMAT, parse_invoice_time, parse_price, parse_quantity,
+)
 from tillroll.operators.cleaning import CLEAN_COLUMNS, RAW_FIELD_NAMES
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
+# Texts that spreadsheet and data tools write for a missing value.
+DEFAULT_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 _CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
 
@@ -45,25 +50,23 @@ def parse_time_text(c: F.Column, formats: Sequence[str]) -> F.Column:
 
 def read_raw_csv(spark: SparkSession, path: str,
                  null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
-                 time_formats: Sequence[str] = (ISO_DATE_FORMAT, US_DATE_FORMAT,
-                                                "yyyy-MM-dd HH:mm")) -> DataFrame:
+                 time_formats: Sequence[str] = (ISO_DATE_FORMAT, US_DATE_FORMAT)) -> DataFrame:
     """Read a headed file of the eight raw line fields.
 
-    Everything is read as text, then: null tokens become null, ids stay text
-    (customer ids lose a ``.0`` a float export added), numbers are cast with
-    ``try_cast`` and times parsed with the given formats; unparseable values
-    become null instead of failing the job.
+    Everything is read as text. A field that is exactly a null token becomes
+    null, in every column; other text keeps every character, except that
+    customer ids lose a ``.0`` a float export added. Quantities, prices and
+    times follow the rules of delivered feeds; what they do not accept, such as
+    a quantity of 2.7, becomes null and the row stays.
     """
     text = (spark.read.options(**_CSV_OPTIONS)
             .schema(_text_schema(RAW_FIELD_NAMES)).csv(path))
-    for c in RAW_FIELD_NAMES:
-        if c != "Description":
-            text = text.withColumn(c, _nullify(c, null_tokens))
+    text = text.select(*(_nullify(c, null_tokens).alias(c) for c in RAW_FIELD_NAMES))
     return text.select(
         "InvoiceNo", "StockCode", "Description",
-        F.col("Quantity").try_cast("double").try_cast("bigint").alias("Quantity"),
-        parse_time_text(F.col("InvoiceDate"), time_formats).alias("InvoiceDate"),
-        F.col("UnitPrice").try_cast("double").alias("UnitPrice"),
+        parse_quantity(F.trim("Quantity")).alias("Quantity"),
+        parse_time_text(F.trim("InvoiceDate"), time_formats).alias("InvoiceDate"),
+        parse_price(F.trim("UnitPrice")).alias("UnitPrice"),
         customer_key("CustomerID").alias("CustomerID"),
         "Country")
 
