@@ -84,17 +84,26 @@ def _anchor_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _surroundings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """For each anchor of a text, all bytes of the windows that hold it, and
-    where they start."""
+    """For each anchor of a text, a hash of it, all bytes of the windows that
+    hold it, and where they start."""
     for texts, places in batches:
         data, ends = text_buffer(texts)
-        out = []
-        for a, b, listed in zip(ends[:-1], ends[1:], places.to_pylist()):
-            text = data[a:b].tobytes()
-            out.append([{"anchor": p["anchor"], "start": (start := max(0, p["at"] - PASSAGE + ANCHOR)),
-                         "around": text[start:p["at"] + PASSAGE]} for p in listed])
-        yield pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()),
-                                                ("around", pa.binary())])))
+        listed = np.diff(places.offsets.to_numpy())
+        at = places.flatten().to_numpy().astype(np.int64) + np.repeat(ends[:-1], listed)
+        low, high = (np.repeat(side, listed) for side in (ends[:-1], ends[1:]))
+        first, last = np.maximum(low, at - PASSAGE + ANCHOR), np.minimum(high, at + PASSAGE)
+        whole = data.tobytes()
+        around = [whole[a:b] for a, b in zip(first.tolist(), last.tolist())]
+        hashes = np.zeros(len(at), np.uint64)
+        for k in range(0, ANCHOR, 8):
+            eight = np.zeros(len(at), np.uint64)
+            for j in range(8):
+                eight = (eight << np.uint64(8)) | data[at + k + j]
+            hashes = mix(hashes * np.uint64(0x9FB21C651E98DF25) + eight + np.uint64(1))
+        rows = pa.StructArray.from_arrays(
+            [pa.array(hashes.view(np.int64)), pa.array(first - low, pa.int32()), pa.array(around, pa.binary())],
+            ["anchor", "start", "around"])
+        yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(listed)]), pa.int32()), rows)
 
 
 def suffix_classes(text: np.ndarray, length: int = PASSAGE) -> np.ndarray:
@@ -246,13 +255,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     other bytes. Rows that repeat id and text count as one document; other texts
     of an id follow each other in a fixed order; rows without an id come last.
     """
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(2 ** 63 - 1)).cast("long").alias("doc"),
-                        F.xxhash64("text").alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
+    doc = F.coalesce("doc_id", F.lit(2 ** 63 - 1)).cast("long")
+    # Millions of rows carry the tag, so it only differs from zero where ids repeat.
+    repeated = docs.groupBy(doc.alias("repeated")).count().where("count > 1").select("repeated")
+    keyed = docs.select("doc_id", doc.alias("doc"), F.lit(0).cast("long").alias("tag"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    if not repeated.isEmpty():
+        keyed = keyed.join(repeated, F.col("doc") == F.col("repeated"), "left").select(
+            "doc_id", "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
     listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, at: int>>").asNondeterministic()
     found = (keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*"))
     often = (found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
              .where("times > 1").groupBy("doc", "tag")
-             .agg(F.collect_set(F.struct("anchor", "at")).alias("places")))
+             .agg(F.collect_set("at").alias("places")))
     texts = materialize(keyed.select("doc", "tag", "text").join(often, ["doc", "tag"]).dropDuplicates(["doc", "tag"]))
     around = F.arrow_udf(_surroundings, "array<struct<anchor: long, start: int, around: binary>>")
     stretches = (texts.select("doc", "tag", F.explode(around.asNondeterministic()("text", "places")).alias("s"))
