@@ -290,8 +290,9 @@ def page_texts(spark: SparkSession, data_dir: str, sample_pages: int = SAMPLE_PA
     ``sample_pages`` pages, chosen by a hash of their ids.
     """
     pages = read_table(spark, data_dir, "pages")
-    sample = pages.where("html is not null").select("page_id", "html").orderBy(
-        F.xxhash64("page_id"), "page_id", "html").limit(sample_pages).collect()
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
+    sample = (pages.where("html is not null").join(F.broadcast(chosen), "page_id")
+              .dropDuplicates(["page_id"]).select("html").collect())
     labeller = train_labeller([block.text for row in sample for block in page_blocks(row.html)])
     return pages.select("page_id", "url", main_text(F.col("html"), labeller).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
