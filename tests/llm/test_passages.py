@@ -49,13 +49,25 @@ def test_suffix_classes(data):
         assert len(set(got)) == len(set(tails))
 
 
+def unpacked(text):
+    """Per anchor: its hash, where its first and last window start, and where it lies."""
+    hashes, places = (v.tolist() for v in passages.anchors(text))
+    return [(h, p >> 14, (p >> 14) + (p & 127), (p >> 14) + (p >> 7 & 127)) for h, p in zip(hashes, places)]
+
+
+def test_each_window_has_one_anchor():
+    text = np.random.default_rng(2).integers(97, 123, passages._SLICE + 5000, np.uint8)
+    found = unpacked(text)
+    assert [w for _, first, last, _ in found for w in range(first, last + 1)] == list(range(len(text) - 99))
+    assert all(last <= at <= first + 68 for _, first, last, at in found)
+
+
 def test_equal_windows_share_an_anchor():
     rng = np.random.default_rng(1)
     text, window = rng.integers(97, 100, 3000, np.uint8), rng.integers(97, 100, 100, np.uint8)
     text[700:800] = text[2000:2100] = window
-    _, at = passages.anchors(text)
-    near = [{int(a) - start for a in at if start <= a <= start + 68} for start in (700, 2000)]
-    assert near[0] & near[1]
+    own = [[(h, at - start) for h, first, last, at in unpacked(text) if first <= start <= last] for start in (700, 2000)]
+    assert len(own[0]) == 1 and own[0] == own[1]
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
@@ -66,9 +78,8 @@ def test_shards(monkeypatch, shard_bytes):
     rows = []
     for doc_id, text in docs:
         data = text.encode()
-        for anchor, at in zip(*(v.tolist() for v in passages.anchors(np.frombuffer(data, np.uint8)))):
-            start = max(0, at - 68)
-            rows.append((anchor, doc_id, 0, start, data[start:at + 100]))
+        for anchor, first, last, _ in unpacked(np.frombuffer(data, np.uint8)):
+            rows.append((anchor, doc_id, 0, first, data[first:last + 100]))
     shards = passages._Shards()
     for row in sorted(rows):
         shards.add(*row)

@@ -3,8 +3,8 @@
 Sorting the suffixes of a whole corpus would move every byte many times. But a
 passage can only repeat where a short string inside it does. Each 100-byte window
 names one: the 32-byte string with the lowest hash in it, its anchor, which equal
-windows agree on. Only the surroundings of anchors that occur more than once are
-sorted, and those with the same anchor meet in the same task.
+windows agree on. So each window belongs to one anchor, and only the windows of
+anchors that occur more than once are compared, in the task where these meet.
 
 Tasks sort shards of about a megabyte into suffix arrays, refining the order of
 suffixes that still agree by the order of what follows them, as Larsson and
@@ -45,7 +45,11 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and position of every window's anchor, the first one on a tie."""
+    """Hash and place of every window's anchor, the first one on a tie.
+
+    A place is one number: where the first of the anchor's windows starts, then
+    seven bits for how far into it the anchor lies, and seven for how many
+    windows follow the first."""
     hashes, places = [], []
     for start in range(0, max(0, len(text) - PASSAGE + 1), _SLICE):
         part = text[start:start + _SLICE + PASSAGE - 1]
@@ -61,14 +65,14 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             width *= 2
         low = np.minimum(low[:len(low) - (_WINDOWS - width)], low[_WINDOWS - width:])
         at = (low & _PLACE).astype(np.int64)
-        at = at[np.append(True, at[1:] != at[:-1])]
+        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        following = np.diff(first, append=len(at)) - 1
+        at = at[first]
         hashes.append(grams[at])
-        places.append(at + start)
+        places.append((first + start) << 14 | (at - first) << 7 | following)
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    # Neighbouring slices may name the same anchor.
-    at, first = np.unique(np.concatenate(places), return_index=True)
-    return np.concatenate(hashes)[first], at
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 def _anchor_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -78,20 +82,21 @@ def _anchor_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lengths = np.concatenate([[0], np.cumsum([len(h) for h, _ in found])])
         pairs = pa.StructArray.from_arrays(
             [pa.array(np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)]).view(np.int64)),
-             pa.array(np.concatenate([np.zeros(0, np.int64), *(at for _, at in found)]), pa.int32())],
-            ["anchor", "at"])
+             pa.array(np.concatenate([np.zeros(0, np.int64), *(place for _, place in found)]))],
+            ["anchor", "place"])
         yield pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pairs)
 
 
 def _surroundings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """For each anchor of a text, a hash of it, all bytes of the windows that
-    hold it, and where they start."""
+    """For each anchor of a text, a hash of it, all bytes of its windows, and
+    where they start."""
     for texts, places in batches:
         data, ends = text_buffer(texts)
         listed = np.diff(places.offsets.to_numpy())
-        at = places.flatten().to_numpy().astype(np.int64) + np.repeat(ends[:-1], listed)
-        low, high = (np.repeat(side, listed) for side in (ends[:-1], ends[1:]))
-        first, last = np.maximum(low, at - PASSAGE + ANCHOR), np.minimum(high, at + PASSAGE)
+        place = places.flatten().to_numpy()
+        start = place >> 14
+        first = start + np.repeat(ends[:-1], listed)
+        at, last = first + (place >> 7 & 127), first + (place & 127) + PASSAGE
         whole = data.tobytes()
         around = [whole[a:b] for a, b in zip(first.tolist(), last.tolist())]
         hashes = np.zeros(len(at), np.uint64)
@@ -101,7 +106,7 @@ def _surroundings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
                 eight = (eight << np.uint64(8)) | data[at + k + j]
             hashes = mix(hashes * np.uint64(0x9FB21C651E98DF25) + eight + np.uint64(1))
         rows = pa.StructArray.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(first - low, pa.int32()), pa.array(around, pa.binary())],
+            [pa.array(hashes.view(np.int64)), pa.array(start, pa.int32()), pa.array(around, pa.binary())],
             ["anchor", "start", "around"])
         yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(listed)]), pa.int32()), rows)
 
@@ -144,11 +149,14 @@ class _Shards:
         self.anchor, self.seen = None, set()
         self.rows: list[tuple[int, int, int, bytes]] = []
         self.size = self.open_from = 0
-        self.earlier: list[tuple[np.ndarray, np.ndarray]] = []
+        self.earlier: list[np.ndarray] = []
         self.found: list[tuple[int, int, int, int]] = []
 
     def add(self, anchor: int, doc: int, tag: int, start: int, around: bytes) -> None:
         if anchor != self.anchor:
+            if len(self.rows) == self.open_from + 1 and not self.earlier:
+                # Nothing to compare it with: no two windows of one anchor are equal.
+                self.size -= len(self.rows.pop()[3])
             if self.size >= SHARD_BYTES or self.earlier:
                 self.sort()
             self.anchor, self.seen, self.open_from, self.earlier = anchor, set(), len(self.rows), []
@@ -177,23 +185,17 @@ class _Shards:
         start = start + offset
         classes = suffix_classes(text)[place]
         order = np.lexsort((start, tag, doc, classes))
-        same = classes[order][1:] == classes[order][:-1]
-        head = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))
-        lead = order[head]
         again = np.zeros(len(order), bool)
-        again[order] = (doc[order] != doc[lead]) | (tag[order] != tag[lead]) | (start[order] != start[lead])
+        again[order[1:]] = classes[order][1:] == classes[order][:-1]
         if self.earlier or stays_open:
             # Windows of the open anchor, against those of its earlier shards.
             own = np.flatnonzero(row >= self.open_from)
             windows = np.lib.stride_tricks.sliding_window_view(text, PASSAGE)[place[own]].copy().view(f"S{PASSAGE}")[:, 0]
-            places = np.stack([doc, tag, start], 1)[own]
-            for known, where in self.earlier:
+            for known in self.earlier:
                 at = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-                # Surroundings overlap, so a window may meet itself.
-                again[own[(known[at] == windows) & (where[at] != places).any(1)]] = True
+                again[own[known[at] == windows]] = True
             if stays_open:
-                known, first_at = np.unique(windows, return_index=True)
-                self.earlier.append((known, places[first_at]))
+                self.earlier.append(np.unique(windows))
         hit = np.flatnonzero(again)
         if len(hit):
             new = np.append(True, (np.diff(hit) > 1) | (np.diff(row[hit]) > 0))
@@ -263,11 +265,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         keyed = keyed.join(repeated, F.col("doc") == F.col("repeated"), "left").select(
             "doc_id", "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
-    listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, at: int>>").asNondeterministic()
+    listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, place: long>>").asNondeterministic()
     found = (keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*"))
     often = (found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
              .where("times > 1").groupBy("doc", "tag")
-             .agg(F.collect_set("at").alias("places")))
+             .agg(F.collect_set("place").alias("places")))
     texts = materialize(keyed.select("doc", "tag", "text").join(often, ["doc", "tag"]).dropDuplicates(["doc", "tag"]))
     around = F.arrow_udf(_surroundings, "array<struct<anchor: long, start: int, around: binary>>")
     stretches = (texts.select("doc", "tag", F.explode(around.asNondeterministic()("text", "places")).alias("s"))
