@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import mix, text_buffer
-from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 PASSAGE = 100
@@ -33,6 +32,8 @@ SHARD_BYTES = 1 << 20
 _SLICE = 1 << 19
 _WINDOWS = PASSAGE - ANCHOR + 1
 _PLACE = np.uint64((1 << 20) - 1)
+# Sorts documents without an id behind all others.
+_NO_ID = 2 ** 63 - 1
 
 
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -147,6 +148,7 @@ class _Shards:
 
     def __init__(self) -> None:
         self.anchor, self.seen = None, set()
+        self.last: tuple[int, int, int] | None = None
         self.rows: list[tuple[int, int, int, bytes]] = []
         self.size = self.open_from = 0
         self.earlier: list[np.ndarray] = []
@@ -160,6 +162,9 @@ class _Shards:
             if self.size >= SHARD_BYTES or self.earlier:
                 self.sort()
             self.anchor, self.seen, self.open_from, self.earlier = anchor, set(), len(self.rows), []
+        elif self.last == (doc, tag, start):  # the document's row is repeated
+            return
+        self.last = doc, tag, start
         known = hashlib.blake2b(around, digest_size=16).digest()
         if known in self.seen:  # all its windows occurred before
             self.found.append((doc, tag, start, start + len(around)))
@@ -255,37 +260,36 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``n_bytes``, ``spans`` (the maximal stretches of such bytes,
     ``first`` and ``end``), ``n_removed`` and ``kept_sha256``, a digest of all
     other bytes. Rows that repeat id and text count as one document; other texts
-    of an id follow each other in a fixed order; rows without an id come last.
+    of an id follow each other in a fixed order; rows without an id (or with
+    the largest long as id) come last.
     """
-    doc = F.coalesce("doc_id", F.lit(2 ** 63 - 1)).cast("long")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     # Millions of rows carry the tag, so it only differs from zero where ids repeat.
     repeated = docs.groupBy(doc.alias("repeated")).count().where("count > 1").select("repeated")
-    keyed = docs.select("doc_id", doc.alias("doc"), F.lit(0).cast("long").alias("tag"),
-                        F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.select(doc.alias("doc"), F.lit(0).cast("long").alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
     if not repeated.isEmpty():
         keyed = keyed.join(repeated, F.col("doc") == F.col("repeated"), "left").select(
-            "doc_id", "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
+            "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
     listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, place: long>>").asNondeterministic()
-    found = (keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*"))
+    found = keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*")
     often = (found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
              .where("times > 1").groupBy("doc", "tag")
              .agg(F.collect_set("place").alias("places")))
-    texts = materialize(keyed.select("doc", "tag", "text").join(often, ["doc", "tag"]).dropDuplicates(["doc", "tag"]))
+    # Both joins below need the texts dealt by document, so Spark moves them once.
+    dealt = keyed.repartition("doc")
     around = F.arrow_udf(_surroundings, "array<struct<anchor: long, start: int, around: binary>>")
-    stretches = (texts.select("doc", "tag", F.explode(around.asNondeterministic()("text", "places")).alias("s"))
+    stretches = (dealt.join(often, ["doc", "tag"])
+                 .select("doc", "tag", F.explode(around.asNondeterministic()("text", "places")).alias("s"))
                  .select("s.anchor", "doc", "tag", "s.start", "s.around")
                  .repartition("anchor").sortWithinPartitions("anchor", "doc", "tag", "start")
                  .mapInArrow(_repeated, "doc long, tag long, first long, end long")
                  .groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "end")).alias("found")))
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
-    changed = (texts.select("doc", "tag", "text").join(stretches, ["doc", "tag"])
-               .select("doc", "tag", cut("text", "found").alias("cut")))
-    whole = keyed.select("doc_id", "doc", "tag", F.octet_length("text").cast("long").alias("n_bytes"),
-                         F.sha2("text", 256).alias("sha256"))
-    return whole.join(changed, ["doc", "tag"], "left").select(
-        "doc_id", "n_bytes", F.coalesce("cut.spans", F.array().cast("array<struct<first: long, end: long>>")).alias("spans"),
-        F.coalesce("cut.removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("cut.kept_sha256", "sha256").alias("kept_sha256"))
+    return (dealt.join(stretches, ["doc", "tag"], "left")
+            .select(F.nullif("doc", F.lit(_NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+                    F.octet_length("text").cast("long").alias("n_bytes"),
+                    cut("text", F.coalesce("found", F.array().cast("array<struct<first: long, end: long>>"))).alias("cut"))
+            .select("doc_id", "n_bytes", "cut.spans", F.col("cut.removed").alias("n_removed"), "cut.kept_sha256"))
 
 
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
