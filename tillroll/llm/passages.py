@@ -270,24 +270,32 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         keyed = keyed.join(repeated, F.col("doc") == F.col("repeated"), "left").select(
             "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
+    # All steps below need the texts dealt by document, so Spark moves them once.
+    dealt = keyed.repartition("doc")
+    # Of equal texts only the first can hold anything new; the others go as a whole.
+    firsts = (keyed.groupBy(F.sha2("text", 256)).agg(F.min(F.struct("doc", "tag")).alias("first"))
+              .select("first.doc", "first.tag"))
+    size = F.octet_length("text").cast("long")
+    copies = (dealt.join(firsts, ["doc", "tag"], "left_anti").where(size >= PASSAGE)
+              .select("doc", "tag", F.lit(0).cast("long").alias("first"), size.alias("end")))
     listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, place: long>>").asNondeterministic()
-    found = keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*")
+    found = (dealt.join(firsts, ["doc", "tag"])
+             .select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*"))
     often = (found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
              .where("times > 1").groupBy("doc", "tag")
              .agg(F.collect_set("place").alias("places")))
-    # Both joins below need the texts dealt by document, so Spark moves them once.
-    dealt = keyed.repartition("doc")
     around = F.arrow_udf(_surroundings, "array<struct<anchor: long, start: int, around: binary>>")
     stretches = (dealt.join(often, ["doc", "tag"])
                  .select("doc", "tag", F.explode(around.asNondeterministic()("text", "places")).alias("s"))
                  .select("s.anchor", "doc", "tag", "s.start", "s.around")
                  .repartition("anchor").sortWithinPartitions("anchor", "doc", "tag", "start")
                  .mapInArrow(_repeated, "doc long, tag long, first long, end long")
+                 .unionByName(copies)
                  .groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "end")).alias("found")))
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
     return (dealt.join(stretches, ["doc", "tag"], "left")
             .select(F.nullif("doc", F.lit(_NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
-                    F.octet_length("text").cast("long").alias("n_bytes"),
+                    size.alias("n_bytes"),
                     cut("text", F.coalesce("found", F.array().cast("array<struct<first: long, end: long>>"))).alias("cut"))
             .select("doc_id", "n_bytes", "cut.spans", F.col("cut.removed").alias("n_removed"), "cut.kept_sha256"))
 
