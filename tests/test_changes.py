@@ -59,7 +59,11 @@ def test_score_store_merges_idempotently(spark, scratch):
         (2, "a", "101", None, "UK", 0.9, T(2011, 1, 1)),   # sent again
     ], schema)
     store = ScoreStore(spark, scratch, buckets=4)
+    store.merge(first.limit(0))
+    empty = store.current()
+    assert empty.count() == 0
     store.merge(first)
+    assert store.current().dtypes == empty.dtypes
     store.merge(later)
     store.merge(later)
     cur = {(r.model_version, r.invoice_no): (r.score_id, r.score, r.rescored)

@@ -21,6 +21,8 @@ from tillroll.session import delete_path, path_exists
 
 BUCKET = "invoice_bucket"
 CURRENT_COLUMNS = [*SCORE_COLUMNS, "rescored"]
+CURRENT_SCHEMA = ("score_id bigint, model_version string, invoice_no string, customer_id string, "
+                  "country string, score double, scored_at timestamp_ntz, rescored bigint")
 
 
 @dataclass
@@ -41,6 +43,9 @@ class ScoreStore:
         return F.pmod(F.xxhash64("invoice_no"), F.lit(self.buckets)).cast("int")
 
     def current(self) -> DataFrame:
+        """The current scores; no rows before the first score is merged."""
+        if not path_exists(self.spark, self.current_path):
+            return self.spark.createDataFrame([], CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
         return self.spark.read.parquet(self.current_path).select(*CURRENT_COLUMNS)
 
     def merge(self, scores: DataFrame) -> list[int]:
