@@ -51,7 +51,7 @@ def test_suffix_classes(data):
 
 def unpacked(text):
     """Per anchor: its hash, where its first and last window start, and where it lies."""
-    hashes, places = (v.tolist() for v in passages.anchors(text))
+    hashes, _, places = (v.tolist() for v in passages.anchors(text))
     return [(h, p >> 14, (p >> 14) + (p & 127), (p >> 14) + (p >> 7 & 127)) for h, p in zip(hashes, places)]
 
 
@@ -70,6 +70,19 @@ def test_equal_windows_share_an_anchor():
     assert len(own[0]) == 1 and own[0] == own[1]
 
 
+def test_equal_surroundings_share_a_digest():
+    rng = np.random.default_rng(3)
+    text = rng.integers(97, 100, 4000, np.uint8)
+    text[2500:3500] = text[500:1500]
+    text[3000] = 120
+    alike = {}
+    for digest, place in zip(*(v.tolist() for v in passages.anchors(text)[1:])):
+        start = place >> 14
+        alike.setdefault(digest, []).append(text[start:start + (place & 127) + 100].tobytes())
+    assert all(len(set(same)) == 1 for same in alike.values())
+    assert len({same[0] for same in alike.values()}) == len(alike) < sum(map(len, alike.values()))
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
 def test_shards(monkeypatch, shard_bytes):
     """In one process, with shards large enough for all or so small that one anchor fills several."""

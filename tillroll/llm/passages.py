@@ -3,8 +3,10 @@
 Sorting the suffixes of a whole corpus would move every byte many times. But a
 passage can only repeat where a short string inside it does. Each 100-byte window
 names one: the 32-byte string with the lowest hash in it, its anchor, which equal
-windows agree on. So each window belongs to one anchor, and only the windows of
-anchors that occur more than once are compared, in the task where these meet.
+windows agree on. So each window belongs to one anchor, and only windows of the
+same anchor are compared. Where all bytes around an anchor repeat, as they do in
+copies, their digest tells; only the first of each is compared byte by byte with
+others around the same anchor, in the task where these meet.
 
 Tasks sort shards of about a megabyte into suffix arrays, refining the order of
 suffixes that still agree by the order of what follows them, as Larsson and
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import mix, text_buffer
+from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 PASSAGE = 100
@@ -32,6 +35,7 @@ SHARD_BYTES = 1 << 20
 _SLICE = 1 << 19
 _WINDOWS = PASSAGE - ANCHOR + 1
 _PLACE = np.uint64((1 << 20) - 1)
+_FACTOR = np.uint64(0x9FB21C651E98DF25)
 # Sorts documents without an id behind all others.
 _NO_ID = 2 ** 63 - 1
 
@@ -45,20 +49,21 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every window's anchor, the first one on a tie.
+def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window's anchor, the first one on a tie, with a digest of all
+    bytes of its windows, and its place.
 
     A place is one number: where the first of the anchor's windows starts, then
     seven bits for how far into it the anchor lies, and seven for how many
     windows follow the first."""
-    hashes, places = [], []
+    hashes, digests, places = [], [], []
     for start in range(0, max(0, len(text) - PASSAGE + 1), _SLICE):
         part = text[start:start + _SLICE + PASSAGE - 1]
         eight = mix(_eight_bytes(part))
         n = len(part) - ANCHOR + 1
         grams = eight[:n].copy()
         for k in (8, 16, 24):
-            grams = mix(grams * np.uint64(0x9FB21C651E98DF25) + eight[k:k + n])
+            grams = mix(grams * _FACTOR + eight[k:k + n])
         low = (grams & ~_PLACE) | np.arange(n, dtype=np.uint64)
         width = 1
         while 2 * width <= _WINDOWS:
@@ -69,23 +74,30 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         following = np.diff(first, append=len(at)) - 1
         at = at[first]
+        end = first + following + PASSAGE
+        digest = end.astype(np.uint64) - first.astype(np.uint64)
+        # Three strings from the front and three from the back cover all bytes.
+        for k in (first, first + ANCHOR, first + 2 * ANCHOR, end - 3 * ANCHOR, end - 2 * ANCHOR, end - ANCHOR):
+            digest = mix(digest * _FACTOR + grams[k])
         hashes.append(grams[at])
+        digests.append(digest)
         places.append((first + start) << 14 | (at - first) << 7 | following)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.concatenate(places)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(digests), np.concatenate(places)
 
 
 def _anchor_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         data, ends = text_buffer(texts)
         found = [anchors(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-        lengths = np.concatenate([[0], np.cumsum([len(h) for h, _ in found])])
-        pairs = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)]).view(np.int64)),
-             pa.array(np.concatenate([np.zeros(0, np.int64), *(place for _, place in found)]))],
-            ["anchor", "place"])
-        yield pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pairs)
+        found.append(anchors(data[:0]))
+        lengths = np.concatenate([[0], np.cumsum([len(f[0]) for f in found[:-1]])])
+        hashes, digests, places = (np.concatenate(part) for part in zip(*found))
+        rows = pa.StructArray.from_arrays(
+            [pa.array(hashes.view(np.int64)), pa.array(digests.view(np.int64)), pa.array(places)],
+            ["anchor", "digest", "place"])
+        yield pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), rows)
 
 
 def _surroundings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -105,7 +117,7 @@ def _surroundings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
             eight = np.zeros(len(at), np.uint64)
             for j in range(8):
                 eight = (eight << np.uint64(8)) | data[at + k + j]
-            hashes = mix(hashes * np.uint64(0x9FB21C651E98DF25) + eight + np.uint64(1))
+            hashes = mix(hashes * _FACTOR + eight + np.uint64(1))
         rows = pa.StructArray.from_arrays(
             [pa.array(hashes.view(np.int64)), pa.array(start, pa.int32()), pa.array(around, pa.binary())],
             ["anchor", "start", "around"])
@@ -228,26 +240,28 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _CUT = "struct<spans: array<struct<first: long, end: long>>, removed: long, kept_sha256: string>"
 
 
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Merge the stretches found in each text and digest what is left."""
-    for texts, stretches in batches:
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Merge the stretches found in each text, given as places of anchors or by
+    their ends, and digest what is left."""
+    span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
+    for texts, places, stretches in batches:
         data, ends = text_buffer(texts)
         out = []
-        for a, b, found in zip(ends[:-1], ends[1:], stretches.to_pylist()):
-            spans: list[dict] = []
-            for s in sorted(found, key=lambda s: s["first"]):
-                if spans and s["first"] <= spans[-1]["end"]:
-                    spans[-1]["end"] = max(spans[-1]["end"], s["end"])
-                else:
-                    spans.append(s)
+        for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+            place, found = places[k].values.to_numpy(), stretches[k].values
+            first = np.concatenate([place >> 14, found.field("first").to_numpy()])
+            end = np.concatenate([(place >> 14) + (place & 127) + PASSAGE, found.field("end").to_numpy()])
+            order = np.argsort(first, kind="stable")
+            first, end = first[order], np.maximum.accumulate(end[order])
+            new = np.flatnonzero(np.append(True, first[1:] > end[:-1])[:len(first)])
+            spans = list(zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist() if len(new) else []))
             left, at = hashlib.sha256(), a
-            for s in spans:
-                left.update(data[at:a + s["first"]])
-                at = a + s["end"]
+            for low, high in spans:
+                left.update(data[at:a + low])
+                at = a + high
             left.update(data[at:b])
-            out.append({"spans": spans, "removed": sum(s["end"] - s["first"] for s in spans),
-                        "kept_sha256": left.hexdigest()})
-        span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
+            out.append({"spans": [{"first": low, "end": high} for low, high in spans],
+                        "removed": sum(high - low for low, high in spans), "kept_sha256": left.hexdigest()})
         yield pa.array(out, pa.struct([("spans", pa.list_(span)), ("removed", pa.int64()),
                                        ("kept_sha256", pa.string())]))
 
@@ -270,25 +284,33 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         keyed = keyed.join(repeated, F.col("doc") == F.col("repeated"), "left").select(
             "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
-    listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, place: long>>").asNondeterministic()
+    listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, digest: long, place: long>>").asNondeterministic()
     found = keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*")
-    often = (found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-             .where("times > 1").groupBy("doc", "tag")
-             .agg(F.collect_set("place").alias("places")))
+    alike, anchored = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
+    # Small beside the texts, and read twice below.
+    places = materialize(
+        found.withColumn("nth", F.rank().over(alike.orderBy("doc", "tag", "place")))
+        .withColumn("differ", F.min("digest").over(anchored) != F.max("digest").over(anchored))
+        .where("nth > 1 or differ").groupBy("doc", "tag")
+        .agg(F.collect_set(F.when(F.col("nth") > 1, F.col("place"))).alias("again"),
+             F.collect_set(F.when(F.col("nth") == 1, F.col("place"))).alias("compared")))
     # Both joins below need the texts dealt by document, so Spark moves them once.
     dealt = keyed.repartition("doc")
     around = F.arrow_udf(_surroundings, "array<struct<anchor: long, start: int, around: binary>>")
-    stretches = (dealt.join(often, ["doc", "tag"])
-                 .select("doc", "tag", F.explode(around.asNondeterministic()("text", "places")).alias("s"))
+    stretches = (dealt.join(places.where(F.size("compared") > 0).select("doc", "tag", "compared"), ["doc", "tag"])
+                 .select("doc", "tag", F.explode(around.asNondeterministic()("text", "compared")).alias("s"))
                  .select("s.anchor", "doc", "tag", "s.start", "s.around")
                  .repartition("anchor").sortWithinPartitions("anchor", "doc", "tag", "start")
                  .mapInArrow(_repeated, "doc long, tag long, first long, end long")
                  .groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "end")).alias("found")))
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
-    return (dealt.join(stretches, ["doc", "tag"], "left")
+    none = F.array()
+    return (dealt.join(places.select("doc", "tag", "again"), ["doc", "tag"], "left")
+            .join(stretches, ["doc", "tag"], "left")
             .select(F.nullif("doc", F.lit(_NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
                     F.octet_length("text").cast("long").alias("n_bytes"),
-                    cut("text", F.coalesce("found", F.array().cast("array<struct<first: long, end: long>>"))).alias("cut"))
+                    cut("text", F.coalesce("again", none.cast("array<long>")),
+                        F.coalesce("found", none.cast("array<struct<first: long, end: long>>"))).alias("cut"))
             .select("doc_id", "n_bytes", "cut.spans", F.col("cut.removed").alias("n_removed"), "cut.kept_sha256"))
 
 
