@@ -1,3 +1,5 @@
+import pytest
+
 from tests.helpers import T, lines_df
 from tillroll.operators.changes import apply_line_changes, orphan_changes
 
@@ -25,7 +27,7 @@ def test_apply_changes(spark):
     assert [r.change_id for r in orphan_changes(changes, lines).collect()] == [40]
 
 
-def test_store_merge_is_in_place_and_idempotent(spark, scratch):
+def test_store_merge_is_narrow_and_idempotent(spark, scratch):
     from tillroll.plans.line_store import LineStore
     lines = lines_df(spark, [
         (i, "1", "A", "x", 10, T(2011, 1, 1), 1.0, "1", "UK", T(2011, 1, 1)) for i in range(1, 9)])
@@ -34,10 +36,12 @@ def test_store_merge_is_in_place_and_idempotent(spark, scratch):
         (2, 5, "delete", None, None, T(2011, 2, 1)),
         (3, 42, "update", 4, None, T(2011, 2, 1)),
     ], CHANGE_SCHEMA)
-    store = LineStore(spark, scratch, buckets=4)
+    store = LineStore(spark, scratch, lines_per_range=3)
     store.load(lines)
+    before = set(store.lines().inputFiles())
     touched = store.merge(changes)
-    assert touched == [1, 2, 3]
+    assert touched == ["1"]
+    assert len(before & set(store.lines().inputFiles())) == len(before) - 1 == 2
     first = sorted((r.line_id, r.quantity) for r in store.lines().collect())
     assert first == [(1, 10), (2, 10), (3, 4), (4, 10), (6, 10), (7, 10), (8, 10)]
     store.merge(changes)
@@ -69,3 +73,26 @@ def test_score_store_merges_idempotently(spark, scratch):
     cur = {(r.model_version, r.invoice_no): (r.score_id, r.score, r.rescored)
            for r in store.current().collect()}
     assert cur == {("a", "100"): (4, None, 2), ("a", "101"): (5, 0.1, 2), ("b", "100"): (3, 0.4, 1)}
+
+
+def test_merge_that_fails_leaves_the_lines(spark, scratch, monkeypatch):
+    from tillroll.plans.line_store import LineStore
+    from tillroll.plans.part_table import PartTable
+    lines = lines_df(spark, [
+        (i, "1", "A", "x", 10, T(2011, 1, 1), 1.0, "1", "UK", T(2011, 1, 1)) for i in (1, 2)])
+    changes = spark.createDataFrame([(1, 2, "delete", None, None, T(2011, 2, 1))], CHANGE_SCHEMA)
+    store = LineStore(spark, scratch)
+    store.load(lines.limit(0))
+    assert store.lines().count() == 0
+    store.load(lines)
+
+    def fails(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartTable, "_point_to", fails)
+        with pytest.raises(OSError):
+            store.merge(changes)
+    assert store.lines().count() == 2
+    store.merge(changes)
+    assert [r.line_id for r in store.lines().collect()] == [1]

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.changes import apply_line_changes, orphan_changes
 from tillroll.plans.io import persist_result
+from tillroll.plans.line_store import LineStore
+from tillroll.session import job_dir
 from tillroll.sources import tables
 
 
-def upsert_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lines, merge all corrections into the stored table in place
-    and return the current lines."""
-    from tillroll.plans.line_store import LineStore
-    from tillroll.session import job_dir
-    store = LineStore(spark, job_dir(spark, "line_store"))
-    store.load(tables.invoice_lines(spark, data_dir))
+def upsert_line_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge all corrections into the stored lines and return the current lines.
+
+    ``store_dir`` keeps the lines from call to call; the first one stores them.
+    """
+    store = LineStore(spark, store_dir or job_dir(spark, "line_store"))
+    if not store.table.exists():
+        store.load(tables.invoice_lines(spark, data_dir))
     store.merge(tables.line_changes(spark, data_dir))
     return store.lines()
 

@@ -1,63 +1,52 @@
-"""A stored invoice-line table that corrections are merged into in place.
+"""A stored invoice-line table that corrections are merged into.
 
-The table is partitioned by ``line_id`` bucket. A merge rewrites only the
-buckets named by the changes (dynamic partition overwrite), through a
-staging copy so that no job reads the partitions it is replacing. Applying
-the same changes again leaves the table unchanged: deleted lines are gone,
-so their changes no longer match, and updates set the same values.
+Lines are stored in ranges of ``line_id``, which follows the order of landing.
+Corrections mostly name recent lines, so a merge rewrites few ranges. Applying
+the same changes again leaves the table unchanged: deleted lines are gone, so
+their changes no longer match, and updates set the same values.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.changes import apply_line_changes
-from tillroll.session import delete_path
+from tillroll.plans.part_table import PartTable
 from tillroll.sources.tables import INVOICE_LINE_COLUMNS
 
-BUCKET = "line_bucket"
+RANGE = "line_range"
 
 
 @dataclass
 class LineStore:
     spark: SparkSession
     root: str
-    buckets: int = 64
+    lines_per_range: int = 1 << 22
 
     @property
-    def table_path(self) -> str:
-        return f"{self.root}/lines"
+    def table(self) -> PartTable:
+        return PartTable(self.spark, f"{self.root}/lines", RANGE)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.col("line_id"), F.lit(self.buckets)).cast("int")
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        number = F.floor(F.col("line_id") / self.lines_per_range).cast("string")
+        return rows.withColumn(RANGE, F.coalesce(number, F.lit("none")))
 
     def load(self, invoice_lines: DataFrame) -> None:
         """Replace the stored table with ``invoice_lines``."""
-        (invoice_lines.select(*INVOICE_LINE_COLUMNS).withColumn(BUCKET, self._bucket())
-         .hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.table_path))
+        self.table.replace(self._ranged(invoice_lines.select(*INVOICE_LINE_COLUMNS)))
 
     def lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*INVOICE_LINE_COLUMNS)
-
-    def merge(self, changes: DataFrame) -> list[int]:
-        """Apply changes to the touched buckets; returns their numbers (at
-        most ``buckets`` of them, so collecting the list is bounded)."""
-        keyed = changes.withColumn(BUCKET, self._bucket())
-        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        current = self.spark.read.parquet(self.table_path).where(F.col(BUCKET).isin(touched))
-        merged = apply_line_changes(current.select(*INVOICE_LINE_COLUMNS), changes)
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        merged.withColumn(BUCKET, self._bucket()).write.parquet(staging)
-        # If this write fails, the staging copy stays: it then holds the only
-        # complete version of the touched buckets.
-        (self.spark.read.parquet(staging).hint("rebalance", BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.table_path))
-        delete_path(self.spark, staging)
+        return self.table.read()
+
+    def merge(self, changes: DataFrame) -> list[str]:
+        """Apply changes to the ranges that they name; returns these. The list is
+        collected: it has one entry for millions of lines."""
+        named = {r[0] for r in self._ranged(changes).select(RANGE).distinct().collect()}
+        touched = sorted(named & self.table.parts())
+        if touched:
+            merged = apply_line_changes(self.table.read(touched), changes)
+            self.table.replace(self._ranged(merged), touched)
         return touched

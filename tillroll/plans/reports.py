@@ -39,20 +39,21 @@ def feed_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.redelivery_report(tables.invoice_feed(spark, data_dir))
 
 
-def ingest_invoice_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_invoice_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse and validate the delivered rows; store valid typed lines and the
-    quarantine side by side, and return the typed lines."""
+    quarantine side by side, and return the typed lines. ``store_dir`` keeps
+    both from call to call."""
     from tillroll.plans.feed_store import FeedStore
-    store = FeedStore.fresh(spark)
+    store = FeedStore(spark, store_dir) if store_dir else FeedStore.fresh(spark)
     store.ingest(tables.invoice_feed(spark, data_dir))
     return store.lines()
 
 
-def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_feed_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Distinct delivered rows that fail validation, with the failing fields,
-    appended to the store's quarantine table."""
+    appended to the quarantine table that ``store_dir`` keeps from call to call."""
     from tillroll.plans.feed_store import FeedStore
-    store = FeedStore.fresh(spark)
+    store = FeedStore(spark, store_dir) if store_dir else FeedStore.fresh(spark)
     store.ingest(tables.invoice_feed(spark, data_dir))
     return store.quarantine()
 

@@ -3,21 +3,19 @@
 Two Parquet tables partitioned by a hash bucket of the invoice number: the
 score history (every record once, by score_id) and the current score per
 (model_version, invoice_no). A merge appends unseen records to the history
-and recomputes the current rows of the touched buckets only (dynamic
-partition overwrite through a staging copy). Merging the same records
-again changes nothing.
+and recomputes the current rows of the touched buckets only. Merging the
+same records again changes nothing, also after a merge that failed.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.scores import SCORE_COLUMNS, current_scores
-from tillroll.session import delete_path, path_exists
+from tillroll.plans.part_table import PartTable
 
 BUCKET = "invoice_bucket"
 CURRENT_COLUMNS = [*SCORE_COLUMNS, "rescored"]
@@ -32,42 +30,32 @@ class ScoreStore:
     buckets: int = 64
 
     @property
-    def history_path(self) -> str:
-        return f"{self.root}/history"
+    def history(self) -> PartTable:
+        return PartTable(self.spark, f"{self.root}/history", BUCKET)
 
     @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
+    def latest(self) -> PartTable:
+        return PartTable(self.spark, f"{self.root}/current", BUCKET)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("invoice_no"), F.lit(self.buckets)).cast("int")
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("invoice_no"), F.lit(self.buckets)).cast("string"))
 
     def current(self) -> DataFrame:
         """The current scores; no rows before the first score is merged."""
-        if not path_exists(self.spark, self.current_path):
-            return self.spark.createDataFrame([], CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
-        return self.spark.read.parquet(self.current_path).select(*CURRENT_COLUMNS)
+        if not self.latest.exists():
+            return self.spark.createDataFrame([], CURRENT_SCHEMA)
+        return self.latest.read()
 
-    def merge(self, scores: DataFrame) -> list[int]:
+    def merge(self, scores: DataFrame) -> list[str]:
         """Add score records; returns the refreshed buckets (at most
         ``buckets`` of them, so collecting the list is bounded)."""
-        rows = scores.select(*SCORE_COLUMNS).withColumn(BUCKET, self._bucket())
+        rows = self._bucketed(scores.select(*SCORE_COLUMNS))
         touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
         if not touched:
             return []
-        in_touched = F.col(BUCKET).isin(touched)
-        if path_exists(self.spark, self.history_path):
-            seen = self.spark.read.parquet(self.history_path).where(in_touched).select("score_id")
-            rows = rows.join(seen, "score_id", "left_anti")
-        (rows.dropDuplicates(["score_id"]).hint("rebalance", BUCKET)
-         .write.mode("append").partitionBy(BUCKET).parquet(self.history_path))
-        history = self.spark.read.parquet(self.history_path).where(in_touched)
-        stage = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        current_scores(history.drop(BUCKET)).withColumn(BUCKET, self._bucket()).write.parquet(stage)
-        # If this write fails, the staging copy stays: it then holds the only
-        # complete version of the touched buckets.
-        (self.spark.read.parquet(stage).hint("rebalance", BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.current_path))
-        delete_path(self.spark, stage)
+        if self.history.exists():
+            rows = rows.join(self.history.read(touched).select("score_id"), "score_id", "left_anti")
+        self.history.add(rows.dropDuplicates(["score_id"]))
+        current = current_scores(self.history.read(touched)).select(*CURRENT_COLUMNS)
+        self.latest.replace(self._bucketed(current), touched)
         return touched

@@ -22,10 +22,11 @@ def _scored(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_MOD
                                               model_version))
 
 
-def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest score per model and invoice, merged into a current-score table."""
+def current_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Latest score per model and invoice, merged into a current-score table,
+    which ``store_dir`` keeps from call to call."""
     from tillroll.plans.score_store import ScoreStore
-    store = ScoreStore(spark, job_dir(spark, "score_store"))
+    store = ScoreStore(spark, store_dir or job_dir(spark, "score_store"))
     store.merge(tables.return_scores(spark, data_dir))
     return store.current()
 

@@ -100,6 +100,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library made in the same run (never an input)."""
     jvm = spark.sparkContext._jvm
@@ -109,4 +119,4 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 __all__ = ["build_session", "shared_dir", "ensure_checkpoint_dir", "materialize", "job_dir",
-           "path_exists", "delete_path"]
+           "path_exists", "list_dirs", "delete_path"]

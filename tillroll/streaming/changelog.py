@@ -24,20 +24,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import path_exists
+from tillroll.session import list_dirs, path_exists
 
 EPOCH = "_epoch"
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
 @dataclass
 class Changelog:
     path: str
@@ -62,7 +53,7 @@ class Changelog:
     def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
         """(last batch id, folder) of the newest snapshot whose write completed."""
         best = None
-        for name in _list_dirs(spark, self.snapshot_root):
+        for name in list_dirs(spark, self.snapshot_root):
             epoch = int(name.split("-")[0])
             folder = f"{self.snapshot_root}/{name}"
             if path_exists(spark, f"{folder}/_SUCCESS") and (best is None or epoch > best[0]):
