@@ -47,6 +47,8 @@ def apply_line_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def orphan_changes(changes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Changes whose line_id is not in the lines table."""
-    ids = lines.select("line_id")
+    """Changes whose line_id is not in the lines table.
+
+    Lines without a change leave first, so that few ids are shuffled."""
+    ids = lines.select("line_id").join(changes.select("line_id"), "line_id", "left_semi")
     return changes.join(ids, "line_id", "left_anti").select(*CHANGE_COLUMNS)

@@ -78,11 +78,13 @@ class Changelog:
         latest = F.max_by(F.struct(*values), F.col(EPOCH))
         return log.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Snapshot the current rows; returns the last batch id covered."""
+    def compact(self, spark: SparkSession, last: int | None = None) -> int | None:
+        """Snapshot the current rows up to batch ``last`` (looked up in the log if
+        not given); returns the last batch id covered."""
         if not self.exists(spark):
             return None
-        last = spark.read.parquet(self.log_path).agg(F.max(EPOCH)).collect()[0][0]
+        if last is None:
+            last = spark.read.parquet(self.log_path).agg(F.max(EPOCH)).collect()[0][0]
         if last is None:
             return None
         snap = self._latest_snapshot(spark)

@@ -37,7 +37,7 @@ def _appender(log: Changelog):
     def append(batch: DataFrame, epoch_id: int) -> None:
         log.append(batch, epoch_id)
         if epoch_id and epoch_id % COMPACT_EVERY == 0:
-            log.compact(batch.sparkSession)
+            log.compact(batch.sparkSession, epoch_id)
     return append
 
 
@@ -104,7 +104,7 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, out_dir: str,
         finally:
             batch.unpersist()
         if epoch_id and epoch_id % COMPACT_EVERY == 0:
-            log.compact(batch.sparkSession)
+            log.compact(batch.sparkSession, epoch_id)
         if not days:
             return
         touched = log.current(batch.sparkSession, F.col("day").isin(days))
