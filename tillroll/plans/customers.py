@@ -44,16 +44,17 @@ def monetary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments
 
 
-def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_timeline(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """Each customer's orders in time order with their 0-based position and
     the previous order's time (the order the history features use).
 
-    The global sort is a range-partitioned distributed sort.
+    ``ordered`` also sorts the rows by customer and position, for exports; it
+    moves the whole table once more.
     """
     orders = orders_of(spark, data_dir)
-    return orders.select("CustomerID", F.col("PastOrders").alias("position"), "InvoiceNo",
-                         "Country", "InvoiceDate", "PrevDate", "IsReturn").orderBy(
-        "CustomerID", "position")
+    timeline = orders.select("CustomerID", F.col("PastOrders").alias("position"), "InvoiceNo",
+                             "Country", "InvoiceDate", "PrevDate", "IsReturn")
+    return timeline.orderBy("CustomerID", "position") if ordered else timeline
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
