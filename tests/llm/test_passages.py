@@ -112,3 +112,22 @@ def test_repeated_passages(spark):
     assert len(got) == len(docs)
     assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in got} == expected
     assert passages.repeated_passages(table.limit(0)).count() == 0
+
+
+def test_line_amid_different_text(spark, monkeypatch):
+    """A short line that many made-up texts hold gives an anchor whose surroundings all differ."""
+    monkeypatch.setattr(passages, "CROWDED", 20)
+    rng = random.Random(5)
+
+    def prose(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    line, before = prose(80), [prose(60) for _ in range(4)]
+    lined = [(k, rng.choice(before) + line + prose(rng.randint(0, 90))) for k in range(100, 220)]
+    table = spark.createDataFrame(lined, "doc long, text string").selectExpr("doc", "0L tag", "text")
+    most = passages.anchor_places(table).selectExpr("sum(size(compared))", "sum(size(spread))").first()
+    assert most[0] < 100 < most[1]
+    docs = [*made_up_docs(), *lined, lined[-1]]
+    got = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(got) == len(docs)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), r.kept_sha256) for r in got} == plain(docs)

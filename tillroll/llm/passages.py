@@ -8,6 +8,10 @@ same anchor are compared. Where all bytes around an anchor repeat, as they do in
 copies, their digest tells; only the first of each is compared byte by byte with
 others around the same anchor, in the task where these meet.
 
+A short line that many documents hold amid different text gives an anchor with more
+surroundings than a task can hold. The windows of such anchors are dealt by their own
+digests instead, and an aggregation finds where each starts first.
+
 Tasks sort shards of about a megabyte into suffix arrays, refining the order of
 suffixes that still agree by the order of what follows them, as Larsson and
 Sadakane do, until 100 bytes are told apart. When the surroundings of one anchor
@@ -32,6 +36,11 @@ from tillroll.sources.tables import read_table
 PASSAGE = 100
 ANCHOR = 32
 SHARD_BYTES = 1 << 20
+# Anchors that occur more often have their windows dealt over all tasks; the
+# surroundings of any other fit into one shard.
+CROWDED = 1 << 12
+# Windows handed to Spark at a time.
+_ROWS = 1 << 16
 _SLICE = 1 << 19
 _WINDOWS = PASSAGE - ANCHOR + 1
 _PLACE = np.uint64((1 << 20) - 1)
@@ -124,6 +133,35 @@ def _surroundings(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
         yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(listed)]), pa.int32()), rows)
 
 
+def _window_starts(places: np.ndarray) -> np.ndarray:
+    """Where each window of the given anchors starts."""
+    count = (places & 127) + 1
+    return np.repeat((places >> 14) - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of each window of the anchors listed for a text, and where it starts."""
+    rows: list[tuple[bytes, int, int, int]] = []
+
+    def taken() -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 4
+        rows.clear()
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
+                                          ["window", "doc", "tag", "start"])
+
+    for batch in batches:
+        data, ends = text_buffer(batch.column("text"))
+        docs, tags = (batch.column(c).to_pylist() for c in ("doc", "tag"))
+        for doc, tag, places, a, b in zip(docs, tags, batch.column("spread"), ends[:-1], ends[1:]):
+            text, starts = data[a:b].tobytes(), _window_starts(places.values.to_numpy())
+            for at in range(0, len(starts), _ROWS):
+                rows += [(hashlib.blake2b(text[start:start + PASSAGE], digest_size=16).digest(), doc, tag, start)
+                         for start in starts[at:at + _ROWS].tolist()]
+                if len(rows) >= _ROWS:
+                    yield taken()
+    yield taken()
+
+
 def suffix_classes(text: np.ndarray, length: int = PASSAGE) -> np.ndarray:
     """A number for every suffix that orders the suffixes by their first
     ``length`` bytes; suffixes that agree in them share it."""
@@ -240,17 +278,19 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _CUT = "struct<spans: array<struct<first: long, end: long>>, removed: long, kept_sha256: string>"
 
 
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Merge the stretches found in each text, given as places of anchors or by
-    their ends, and digest what is left."""
+def _cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Merge the stretches found in each text and digest what is left. They are
+    given as places of anchors, by their ends, or as places of anchors of which
+    all windows occurred before but those that start where listed."""
     span = pa.struct([("first", pa.int64()), ("end", pa.int64())])
-    for texts, places, stretches in batches:
+    for texts, places, stretches, spread, opened in batches:
         data, ends = text_buffer(texts)
         out = []
         for k, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
             place, found = places[k].values.to_numpy(), stretches[k].values
-            first = np.concatenate([place >> 14, found.field("first").to_numpy()])
-            end = np.concatenate([(place >> 14) + (place & 127) + PASSAGE, found.field("end").to_numpy()])
+            again = np.setdiff1d(_window_starts(spread[k].values.to_numpy()), opened[k].values.to_numpy())
+            first = np.concatenate([place >> 14, found.field("first").to_numpy(), again])
+            end = np.concatenate([(place >> 14) + (place & 127) + PASSAGE, found.field("end").to_numpy(), again + PASSAGE])
             order = np.argsort(first, kind="stable")
             first, end = first[order], np.maximum.accumulate(end[order])
             new = np.flatnonzero(np.append(True, first[1:] > end[:-1])[:len(first)])
@@ -266,6 +306,26 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.
                                        ("kept_sha256", pa.string())]))
 
 
+def anchor_places(texts: DataFrame) -> DataFrame:
+    """Places of anchors that occur more than once, per ``doc`` and ``tag`` of ``texts``.
+
+    All bytes around those in ``again`` occurred before. The others differ from all
+    before them and may still share windows: those in ``compared`` are to be compared
+    anchor by anchor; those in ``spread`` belong to anchors too frequent for that.
+    """
+    listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, digest: long, place: long>>").asNondeterministic()
+    found = texts.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*")
+    alike, anchored = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
+    new = F.col("nth") == 1
+    return (found.withColumn("nth", F.rank().over(alike.orderBy("doc", "tag", "place")))
+            .withColumn("differ", F.min("digest").over(anchored) != F.max("digest").over(anchored))
+            .withColumn("crowded", F.count(F.lit(1)).over(anchored) > CROWDED)
+            .where("nth > 1 or differ").groupBy("doc", "tag")
+            .agg(F.collect_set(F.when(~new, F.col("place"))).alias("again"),
+                 F.collect_set(F.when(new & ~F.col("crowded"), F.col("place"))).alias("compared"),
+                 F.collect_set(F.when(new & F.col("crowded"), F.col("place"))).alias("spread")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Find every byte that lies in a 100-byte string which also starts earlier:
     in a document with a smaller id, or further up in the same one.
@@ -284,17 +344,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         keyed = keyed.join(repeated, F.col("doc") == F.col("repeated"), "left").select(
             "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("tag"), "text")
-    listed = F.arrow_udf(_anchor_lists, "array<struct<anchor: long, digest: long, place: long>>").asNondeterministic()
-    found = keyed.select("doc", "tag", F.explode(listed("text")).alias("a")).select("doc", "tag", "a.*")
-    alike, anchored = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
-    # Small beside the texts, and read twice below.
-    places = materialize(
-        found.withColumn("nth", F.rank().over(alike.orderBy("doc", "tag", "place")))
-        .withColumn("differ", F.min("digest").over(anchored) != F.max("digest").over(anchored))
-        .where("nth > 1 or differ").groupBy("doc", "tag")
-        .agg(F.collect_set(F.when(F.col("nth") > 1, F.col("place"))).alias("again"),
-             F.collect_set(F.when(F.col("nth") == 1, F.col("place"))).alias("compared")))
-    # Both joins below need the texts dealt by document, so Spark moves them once.
+    # Small beside the texts, and read several times below.
+    places = materialize(anchor_places(keyed))
+    # All joins below need the texts dealt by document, so Spark moves them once.
     dealt = keyed.repartition("doc")
     around = F.arrow_udf(_surroundings, "array<struct<anchor: long, start: int, around: binary>>")
     stretches = (dealt.join(places.where(F.size("compared") > 0).select("doc", "tag", "compared"), ["doc", "tag"])
@@ -303,14 +355,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                  .repartition("anchor").sortWithinPartitions("anchor", "doc", "tag", "start")
                  .mapInArrow(_repeated, "doc long, tag long, first long, end long")
                  .groupBy("doc", "tag").agg(F.collect_list(F.struct("first", "end")).alias("found")))
+    marked = (dealt.join(places.select("doc", "tag", "again", "spread"), ["doc", "tag"], "left")
+              .join(stretches, ["doc", "tag"], "left"))
+    spread = places.where(F.size("spread") > 0).select("doc", "tag", "spread")
+    if spread.isEmpty():
+        marked = marked.withColumn("opened", F.lit(None).cast("array<long>"))
+    else:
+        # The minimum is taken before rows move, so a common window loads no task.
+        # A document holds few enough first windows to list them.
+        opened = (dealt.join(spread, ["doc", "tag"]).select("doc", "tag", "text", "spread")
+                  .mapInArrow(_windows, "window binary, doc long, tag long, start long")
+                  .groupBy("window").agg(F.min(F.struct("doc", "tag", "start")).alias("at")).select("at.*")
+                  .groupBy("doc", "tag").agg(F.collect_list("start").alias("opened")))
+        marked = marked.join(opened, ["doc", "tag"], "left")
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
-    none = F.array()
-    return (dealt.join(places.select("doc", "tag", "again"), ["doc", "tag"], "left")
-            .join(stretches, ["doc", "tag"], "left")
+    none = F.array().cast("array<long>")
+    return (marked
             .select(F.nullif("doc", F.lit(_NO_ID)).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
                     F.octet_length("text").cast("long").alias("n_bytes"),
-                    cut("text", F.coalesce("again", none.cast("array<long>")),
-                        F.coalesce("found", none.cast("array<struct<first: long, end: long>>"))).alias("cut"))
+                    cut("text", F.coalesce("again", none),
+                        F.coalesce("found", F.array().cast("array<struct<first: long, end: long>>")),
+                        F.coalesce("spread", none), F.coalesce("opened", none)).alias("cut"))
             .select("doc_id", "n_bytes", "cut.spans", F.col("cut.removed").alias("n_removed"), "cut.kept_sha256"))
 
 
