@@ -21,6 +21,12 @@ def test_blocks():
     assert [b.path for b in page_blocks("<ul><li>a<li>b</ul><p id='k-l'>c")] == [("ul", "li"), ("ul", "li"), ("p", ".k", ".l")]
 
 
+def test_icons_and_cards_do_not_hide_text():
+    page = ("<p>a<svg-icon name='x'></svg-icon><p>b<template-card>c</template-card><p>d<svg width='1' title='>'/>e"
+            "<svg/>f<svg viewBox='0'><path d='M0'/><text>no</text></svg>g<SCRIPT src='x'/>no</script>h")
+    assert texts(page) == ["a", "b", "c", "defgh"]
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<", "<p", "<!--", "<script>x", "&am", "</p></p>", "<a href='>x"])
 def test_broken_pages(page):
     assert all(texts(page))

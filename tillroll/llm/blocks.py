@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 _PART = re.compile(
     r"(?is)<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"|<(script|style|template|noscript|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<[!?/a-z][^>]*(?:>|\Z)"
     r"|<|[^<]+")
