@@ -140,6 +140,14 @@ def test_mix_of_odd_rows(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_corpus_keeps_documents_without_id(spark):
+    rows = [(k if k % 3 else None, f"text {k} of a few words", "s", "x", k) for k in range(30)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = mixing.mixed_corpus(spark, docs, "").collect()
+    assert sorted(tuple(r)[:5] for r in got if r.doc_id is None) == sorted(r for r in rows if r[0] is None)
+    assert len(got) == 30 and all(r.copies == 1 for r in got)
+
+
 def plain_hits(text, items, window):
     def words(t):
         small = re.sub(r"[A-Z]", lambda m: m[0].lower(), t or "")

@@ -122,9 +122,10 @@ def mixed_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Rows that agree in id and text are one document and stay once.
     """
-    taken = (mix_documents(docs).groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
-             .where("copies > 0"))
+    taken = (mix_documents(docs).groupBy(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"))
+             .agg(F.max("copies").alias("copies")).where("copies > 0"))
     kept = [c for c in docs.columns if c != "copies"]
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), "doc_id",
                         F.xxhash64("text").alias("text_hash"))
-    return keyed.join(taken, ["doc_id", "text_hash"]).select("doc.*", "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("text_hash") == F.col("taken_hash"))
+    return keyed.join(taken, same).select("doc.*", "copies")
