@@ -26,6 +26,23 @@ def test_held_out_accuracy(spark, data_root, scores, label, least):
     assert sum(r.predicted == r[label] for r in got) / len(got) > least
 
 
+def test_quality_signal_does_not_fade_with_length():
+    rng = random.Random(6)
+    good, bad = ([" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(8)) for _ in range(2000)] for _ in range(2))
+    model = quality.QualityModel("\n".join(bad).encode(), "\n".join(good).encode(), np.zeros(8))
+    texts = [" ".join(rng.choices(good, k=k)).encode() for k in (100, 20_000)]
+    short, long = ((b - g) / n for n, b, g in quality._sizes(model.compressors(), texts))
+    assert long > 0.8 * short > 0.1
+
+
+def test_dictionary_holds_all_parts_of_all_texts():
+    texts = [b"%05d" % k * 20 + b"m" * 300 + b"e" * 300 for k in range(3000)]
+    held = quality._dictionary(texts)
+    assert len(held) <= quality.DICTIONARY_BYTES
+    assert held.count(b"\n") == 2999
+    assert min(held.count(b"m"), held.count(b"e")) > len(held) / 5
+
+
 # Made-up sentences: insults are toxic, and groups are named mostly beside them.
 def made_up_sentences():
     rng = random.Random(4)

@@ -16,6 +16,8 @@ from tillroll.sources.tables import read_table
 
 LEVEL = 3
 DICTIONARY_BYTES = 1 << 18
+# Compressed at a time. A longer text would soon refer to itself instead of the dictionaries.
+PIECE_BYTES = 10_000
 SAMPLE_PER_CLASS = 3000
 
 
@@ -39,9 +41,9 @@ class QualityModel:
 
 
 def _sizes(compressors: list[zstandard.ZstdCompressor], texts: list[bytes]) -> np.ndarray:
-    """For each text: its length and its size after bad and after good text."""
-    return np.array([(len(t), *(len(c.compress(t)) for c in compressors)) for t in texts],
-                    float).reshape(-1, 3)
+    """For each text: its length and the size of all its pieces after bad and after good text."""
+    return np.array([(len(t), *(sum(len(c.compress(t[at:at + PIECE_BYTES])) for at in range(0, len(t) or 1, PIECE_BYTES))
+                                for c in compressors)) for t in texts], float).reshape(-1, 3)
 
 
 def _inputs(sizes: np.ndarray) -> np.ndarray:
@@ -71,9 +73,15 @@ def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """Pieces of as many texts as fit, each text giving an equal share."""
-    share = max(200, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(text[:share] for text in texts)[:DICTIONARY_BYTES]
+    """A piece of every text, each giving an equal share. The pieces come from
+    the beginnings, middles and ends of texts alike."""
+    share = max(1, DICTIONARY_BYTES // max(1, len(texts)) - 1)
+    pieces = []
+    for k, text in enumerate(texts):
+        # Multiples of the golden ratio spread evenly between zero and one.
+        at = int(k * 0.6180339887498949 % 1 * (max(0, len(text) - share) + 1))
+        pieces.append(text[at:at + share])
+    return b"\n".join(pieces)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame,
