@@ -97,12 +97,18 @@ class WordHasher:
 
     def rows(self, column: pa.Array) -> Iterator[np.ndarray]:
         """For each row of a string column, the hashes of its words in order."""
+        return (hashes for hashes, _ in self.placed(column))
+
+    def placed(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each row, the hashes of its words and where each starts in the
+        column's ``text_buffer``."""
         data, ends = text_buffer(column)
         row, rows = 0, len(column)
         while row < rows:
             last = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1
             if last <= row:
-                yield self._long(data[ends[row]:ends[row + 1]])
+                hashes, starts = self._long(data[ends[row]:ends[row + 1]])
+                yield hashes, starts + ends[row]
                 row += 1
                 continue
             last = min(last, rows)
@@ -110,10 +116,10 @@ class WordHasher:
             hashes, starts = self._slice(data[low:high], ends[row:last] - low)
             cuts = np.searchsorted(starts, ends[row:last + 1] - low)
             for k in range(last - row):
-                yield hashes[..., cuts[k]:cuts[k + 1]]
+                yield hashes[..., cuts[k]:cuts[k + 1]], starts[cuts[k]:cuts[k + 1]] + low
             row = last
 
-    def _long(self, text: np.ndarray) -> np.ndarray:
+    def _long(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One text in slices that end between words."""
         parts, at, none = [], 0, np.zeros(0, np.int64)
         while at < len(text):
@@ -122,9 +128,11 @@ class WordHasher:
                 run = self.inside[text[end:end + SLICE_BYTES]]
                 stop = np.flatnonzero(~run)
                 end += int(stop[0]) if len(stop) else len(run)
-            parts.append(self._slice(text[at:end], none)[0])
+            hashes, starts = self._slice(text[at:end], none)
+            parts.append((hashes, starts + at))
             at = end
-        return np.concatenate(parts, -1) if parts else self._slice(text, none)[0]
+        return (np.concatenate([p[0] for p in parts], -1), np.concatenate([p[1] for p in parts])
+                ) if parts else self._slice(text, none)
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
