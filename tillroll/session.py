@@ -64,7 +64,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: object) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and return the
     stored copy.
 
@@ -73,10 +73,11 @@ def materialize(df: DataFrame) -> DataFrame:
     aggregations) for every read. One Spark job; unlike ``checkpoint()``,
     which computes an uncached plan twice, and later reads get Parquet
     column pruning and filter pushdown. Surviving a lost executor needs
-    nothing more, because the copy lives on shared storage.
+    nothing more, because the copy lives on shared storage. ``options`` go to
+    the Parquet writer.
     """
     path = f"{shared_dir(df.sparkSession)}/tillroll/stored/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
