@@ -171,13 +171,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT,
     since it occurs no more often than the phrase and no less than the longer one.
     """
     read = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = materialize(read.mapInArrow(_all_words, _RELATION_TYPE))
+    relation = tally.store_blocks(read.mapInArrow(_all_words, _RELATION_TYPE))
     sizes = materialize(relation.groupBy("lang").agg(F.sum("words").alias("n")))
     ranges = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // (4 * tally.RANGE_KEYS)
     phrases, shorter = None, None
     for length in range(1, max_words + 1):
         asked = relation.select("block", "at", "group", "keys").mapInArrow(_ask(length, ranges), tally.ASKED_TYPE)
-        relation = materialize(relation.join(tally.by_block(tally.totals(asked)), "block")
+        relation = tally.store_blocks(relation.join(tally.by_block(tally.totals(asked)), "block")
                                .mapInArrow(_keep_frequent(length, min_count), _RELATION_TYPE))
         groups = relation.select("lang", F.explode("groups").alias("g")).select("lang", "g.*")
         if length == 1:

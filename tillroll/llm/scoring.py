@@ -29,7 +29,7 @@ from tillroll.llm.words import WHITE_SPACE, WordHasher, mix
 from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
-STRENGTHS = (1000.0, 10.0)
+STRENGTHS = (1000.0, 50.0)
 # Two-word states need as many occurrences; rarer ones say nothing that their arcs don't.
 MIN_CONTEXT = 2
 BLOCK_WORDS = 1 << 20
@@ -210,7 +210,7 @@ def text_scores(docs: DataFrame, test: Column | None = None,
     """
     test = held_out(F.col("doc_id")) if test is None else F.coalesce(test, F.lit(False))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = materialize(docs.select("doc_id", test.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = tally.store_blocks(docs.select("doc_id", test.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
                          .mapInArrow(_blocks, f"block long, training long, ids array<{id_type}>, "
                                               "held_out array<boolean>, ends binary, words binary, keys binary"))
     grams = blocks.drop("ids", "training")

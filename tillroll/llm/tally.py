@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 # Keys that one range holds on average; a task has one range in memory at a time.
 RANGE_KEYS = 2_000_000
 ASKED = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int64()),
@@ -25,6 +27,12 @@ _TOLD = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int6
                    ("totals", pa.binary()), ("firsts", pa.binary()), ("found", pa.int64())])
 
 
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Store a table whose rows hold megabytes. A few rows make a row group, since
+    Spark reads the rows of a group together."""
+    return materialize(blocks, **{"parquet.block.row.count.limit": 4})
+
+
 def packed(values: np.ndarray) -> bytes:
     """An array as bytes, all highest bytes first: sorted and small numbers then
     compress well."""
