@@ -27,7 +27,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 PHRASES = 2000
 # Words that a block collects before it is closed.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 # Dealings of a language's phrases before the last ranking.
@@ -178,7 +178,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT,
     for length in range(1, max_words + 1):
         asked = relation.select("block", "at", "group", "keys").mapInArrow(_ask(length, ranges), tally.ASKED_TYPE)
         relation = tally.store_blocks(relation.join(tally.by_block(tally.totals(asked)), "block")
-                               .mapInArrow(_keep_frequent(length, min_count), _RELATION_TYPE))
+                                      .mapInArrow(_keep_frequent(length, min_count), _RELATION_TYPE))
         groups = relation.select("lang", F.explode("groups").alias("g")).select("lang", "g.*")
         if length == 1:
             none = F.array().cast("array<bigint>")

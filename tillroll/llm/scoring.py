@@ -32,7 +32,7 @@ from tillroll.sources.tables import read_table
 STRENGTHS = (1000.0, 50.0)
 # Two-word states need as many occurrences; rarer ones say nothing that their arcs don't.
 MIN_CONTEXT = 2
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 TEST_SHARE, TEST_REMAINDER = 7, 2
 WORDS, PAIRS, TRIPLES = 1, 2, 3
 _END = np.uint64(1)
@@ -210,9 +210,10 @@ def text_scores(docs: DataFrame, test: Column | None = None,
     """
     test = held_out(F.col("doc_id")) if test is None else F.coalesce(test, F.lit(False))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = tally.store_blocks(docs.select("doc_id", test.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-                         .mapInArrow(_blocks, f"block long, training long, ids array<{id_type}>, "
-                                              "held_out array<boolean>, ends binary, words binary, keys binary"))
+    blocks = tally.store_blocks(
+        docs.select("doc_id", test.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+        .mapInArrow(_blocks, f"block long, training long, ids array<{id_type}>, held_out array<boolean>, "
+                             "ends binary, words binary, keys binary"))
     grams = blocks.drop("ids", "training")
     tokens = blocks.agg(F.sum("training")).first()[0] or 0
     ranges = 1 + tokens // tally.RANGE_KEYS

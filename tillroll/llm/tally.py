@@ -9,14 +9,16 @@ arrives at most once from each block, so frequent keys crowd no task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
+from tillroll.session import shared_dir
 
 # Keys that one range holds on average; a task has one range in memory at a time.
 RANGE_KEYS = 2_000_000
@@ -28,21 +30,33 @@ _TOLD = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int6
 
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Store a table whose rows hold megabytes. A few rows make a row group, since
-    Spark reads the rows of a group together."""
-    return materialize(blocks, **{"parquet.block.row.count.limit": 4})
+    """Store a table whose rows hold megabytes under the shared folder, in buckets
+    by ``block``: answers then come to the blocks, which stay where they are.
+
+    A few rows make a row group, since Spark reads the rows of a group together.
+    The catalog entry that bucketing needs is dropped again; the files stay.
+    """
+    spark = blocks.sparkSession
+    name = f"tillroll_blocks_{uuid.uuid4().hex}"
+    (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+     .option("path", f"{shared_dir(spark)}/tillroll/stored/{name}")
+     .options(**{"parquet.block.row.count.limit": 4}).saveAsTable(name, format="parquet"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def packed(values: np.ndarray) -> bytes:
-    """An array as bytes, all highest bytes first: sorted and small numbers then
-    compress well."""
-    size = values.dtype.itemsize
-    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), size).T).tobytes()
+    """An array as compressed bytes, all highest bytes first, which suits sorted and
+    small numbers."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
+    return zstandard.ZstdCompressor(1).compress(np.ascontiguousarray(planes).tobytes())
 
 
 def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    whole = zstandard.ZstdDecompressor().decompress(data)
     size = np.dtype(dtype).itemsize
-    planes = np.frombuffer(data, np.uint8).reshape(size, len(data) // size)
+    planes = np.frombuffer(whole, np.uint8).reshape(size, len(whole) // size)
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
@@ -60,8 +74,8 @@ def ask(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, ranges: int
 
 def _summed(kind: int, part: int, rows: list[tuple]) -> pa.RecordBatch:
     keys = np.concatenate([unpacked(row[1], np.uint64) for row in rows])
-    counts = np.concatenate([unpacked(row[2], np.uint32) for row in rows])
-    ends = np.cumsum([len(row[1]) // 8 for row in rows])
+    held = [unpacked(row[2], np.uint32) for row in rows]
+    counts, ends = np.concatenate(held), np.cumsum([len(h) for h in held])
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     new = np.append(True, keys[1:] != keys[:-1])
