@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import materialize, shared_dir
 
 # Keys that one range holds on average; a task has one range in memory at a time.
 RANGE_KEYS = 2_000_000
@@ -29,18 +29,26 @@ _TOLD = pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("part", pa.int6
                    ("totals", pa.binary()), ("firsts", pa.binary()), ("found", pa.int64())])
 
 
+# Spark reads the rows of a row group together, so large rows come few in a group.
+_FEW_ROWS = {"parquet.block.row.count.limit": 4}
+
+
+def store_rows(rows: DataFrame) -> DataFrame:
+    """Store a table whose rows hold megabytes."""
+    return materialize(rows, **_FEW_ROWS)
+
+
 def store_blocks(blocks: DataFrame) -> DataFrame:
     """Store a table whose rows hold megabytes under the shared folder, in buckets
     by ``block``: answers then come to the blocks, which stay where they are.
 
-    A few rows make a row group, since Spark reads the rows of a group together.
     The catalog entry that bucketing needs is dropped again; the files stay.
     """
     spark = blocks.sparkSession
     name = f"tillroll_blocks_{uuid.uuid4().hex}"
     (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
      .option("path", f"{shared_dir(spark)}/tillroll/stored/{name}")
-     .options(**{"parquet.block.row.count.limit": 4}).saveAsTable(name, format="parquet"))
+     .options(**_FEW_ROWS).saveAsTable(name, format="parquet"))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
