@@ -69,6 +69,10 @@ CASES = [
     ("curve_auc", scores.curve_auc, scores.CURVE_AUC_SQL),
     ("classification_report", scores.classification_report, scores.CLASSIFICATION_REPORT_SQL),
     ("prediction_table", scores.prediction_table, scores.PREDICTION_TABLE_SQL),
+    ("settle_returned_units", returns.settle_returned_units, returns.SETTLE_RETURNED_UNITS_SQL),
+    ("products_bought_together", sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("cohort_retention", customers.cohort_retention, customers.COHORT_RETENTION_SQL),
+    ("feature_leakage_check", training.feature_leakage_check, training.FEATURE_LEAKAGE_CHECK_SQL),
     ("return_window_compliance", returns.return_window_compliance,
      returns.RETURN_WINDOW_COMPLIANCE_SQL),
     ("export_clean_lines_csv", lines.export_clean_lines_csv, lines.CLEAN_INVOICE_LINES_SQL),

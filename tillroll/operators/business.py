@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start, week_start, weekday, whole_days_between
 from tillroll.functions.columns import ANONYMOUS, percent, safe_ratio
 from tillroll.operators.quantiles import exact_percentiles
+from tillroll.session import materialize
 
 RFM_MEASURES = ["Recency", "Frequency", "Monetary"]
 SEGMENTS = ["Low", "Medium", "High"]
@@ -242,3 +243,30 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
         F.max("_gap").cast("bigint").alias("max_gap_days"),
         F.count_if(F.col("_gap") == 0).alias("same_day_gaps"),
     )
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many customers buy, and for how much.
+
+    Reads dated sale lines of named customers. Every cohort has a row for each month
+    up to the latest month of any sale, with zeros where nobody bought.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    months = (clean.where(~F.col("IsReturn") & F.col("InvoiceDate").isNotNull() & (F.col("CustomerID") != ANONYMOUS))
+              .groupBy("CustomerID", month_start("InvoiceDate").alias("month"))
+              .agg(F.sum("TotalPrice").alias("sales"))
+              # At most one row per customer and month.
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("CustomerID"))))
+    bought = materialize(months.withColumn(
+        "months_since", number - (F.year("cohort") * 12 + F.month("cohort")))
+        .groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active"), F.sum("sales").alias("sales"),
+                                               F.max("month").alias("month")))
+    last = bought.agg(F.max(number).alias("last"))
+    grid = (bought.where("months_since = 0").select("cohort", F.col("active").alias("customers"))
+            .crossJoin(F.broadcast(last))
+            .select("cohort", "customers", F.explode(F.sequence(
+                F.lit(0), F.col("last") - F.year("cohort") * 12 - F.month("cohort"))).alias("months_since")))
+    active = F.coalesce("active", F.lit(0))
+    return grid.join(bought, ["cohort", "months_since"], "left").select(
+        "cohort", "months_since", "customers", active.alias("active"),
+        (active / F.col("customers")).alias("retention"), F.coalesce("sales", F.lit(0.0)).alias("sales"))

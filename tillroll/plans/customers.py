@@ -44,6 +44,11 @@ def monetary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying customers and their spending by month of first purchase and month since."""
+    return business.cohort_retention(clean_lines_of(spark, data_dir))
+
+
 def customer_timeline(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
     """Each customer's orders in time order with their 0-based position and
     the previous order's time (the order the history features use).
@@ -144,3 +149,16 @@ FROM gg GROUP BY 1""")
 CUSTOMER_TIMELINE_SQL = with_clean(ORDERS_CTE + """
 SELECT CustomerID, PastOrders AS position, InvoiceNo, Country, InvoiceDate, PrevDate, IsReturn
 FROM orders""")
+
+COHORT_RETENTION_SQL = with_clean("""
+, b AS (SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, TotalPrice FROM clean
+        WHERE NOT IsReturn AND InvoiceDate IS NOT NULL AND CustomerID <> 'ANONYMOUS'),
+c AS (SELECT CustomerID, MIN(month) AS cohort FROM b GROUP BY 1),
+k AS (SELECT cohort, COUNT(*) AS customers FROM c GROUP BY 1),
+g AS (SELECT cohort, customers, UNNEST(range(0, 1 + date_diff('month', cohort, (SELECT MAX(month) FROM b)))) AS since
+      FROM k),
+a AS (SELECT cohort, date_diff('month', cohort, month) AS since, COUNT(DISTINCT CustomerID) AS active,
+             SUM(TotalPrice) AS sales FROM b JOIN c USING (CustomerID) GROUP BY 1, 2)
+SELECT cohort, CAST(since AS INTEGER) AS months_since, customers, COALESCE(active, 0) AS active,
+       COALESCE(active, 0) / customers AS retention, COALESCE(sales, 0) AS sales
+FROM g LEFT JOIN a USING (cohort, since)""")

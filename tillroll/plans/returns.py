@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import labels
+from tillroll.operators import labels, settlement
+from tillroll.plans.io import write_table
 from tillroll.plans.lines import clean_lines_of
 from tillroll.plans.sql import with_clean
+from tillroll.session import job_dir
 
 
 def return_within_30d_label(spark: SparkSession, data_dir: str, horizon_days: int = 30
@@ -26,6 +28,19 @@ def return_window_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.return_window_compliance(labels.linked_return_gaps(clean), clean)
 
 
+def settle_returned_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What finally stayed sold of every sale line of named customers.
+
+    Writes ``settled_sales`` and ``uncovered_returns`` (returned units without a
+    sale) into ``out_dir``, by default a new folder, and returns the first.
+    """
+    out_dir = out_dir or job_dir(spark, "settled_returns")
+    settled, uncovered = settlement.settle_returned_units(clean_lines_of(spark, data_dir))
+    write_table(uncovered, f"{out_dir}/uncovered_returns")
+    write_table(settled, f"{out_dir}/settled_sales")
+    return spark.read.parquet(f"{out_dir}/settled_sales")
+
+
 RETURN_WITHIN_30D_LABEL_SQL = with_clean("""
 , o AS (SELECT InvoiceNo, CustomerID, Country, MAX(InvoiceDate) AS InvoiceDate,
                bool_or(IsReturn) AS ret FROM clean GROUP BY 1, 2, 3),
@@ -65,3 +80,19 @@ SELECT CAST(date_trunc('month', c.InvoiceDate) AS DATE) AS month, COUNT(*) AS re
             ELSE count_if(within_30d) / COUNT(sale_invoice) END AS within_share,
        quantile_cont(gap_days, 0.5) AS median_gap_days
 FROM gaps JOIN clean c USING (line_id) GROUP BY 1""")
+
+# The pile of unreturned units per customer and product, with plain windows.
+SETTLE_RETURNED_UNITS_SQL = with_clean("""
+, m AS (SELECT *, SUM(Quantity) OVER w AS s FROM clean
+        WHERE InvoiceDate IS NOT NULL AND CustomerID <> 'ANONYMOUS'
+          AND ((IsReturn AND Quantity < 0) OR (NOT IsReturn AND Quantity > 0))
+        WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY InvoiceDate, IsReturn, line_id
+                     ROWS UNBOUNDED PRECEDING)),
+h AS (SELECT *, s - LEAST(0, MIN(s) OVER (PARTITION BY CustomerID, StockCode ORDER BY InvoiceDate, IsReturn, line_id
+                                          ROWS UNBOUNDED PRECEDING)) AS height FROM m),
+l AS (SELECT *, MIN(height) OVER (PARTITION BY CustomerID, StockCode ORDER BY InvoiceDate, IsReturn, line_id
+                                  ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS low FROM h)
+SELECT line_id, InvoiceNo, CustomerID, StockCode, Quantity,
+       CAST(LEAST(Quantity, height - low) AS BIGINT) AS ReturnedUnits,
+       (Quantity - LEAST(Quantity, height - low)) * UnitPrice AS KeptValue
+FROM l WHERE NOT IsReturn""")

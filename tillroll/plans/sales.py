@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import business
+from tillroll.operators import baskets, business
 from tillroll.plans.lines import clean_lines_of
 from tillroll.plans.sql import with_clean
 
@@ -54,6 +54,11 @@ def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.product_return_rate(clean_lines_of(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, min_pct: float = 1) -> DataFrame:
+    """Pairs of products found in at least ``min_pct`` percent of baskets together."""
+    return baskets.products_bought_together(clean_lines_of(spark, data_dir), min_pct)
+
+
 def country_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales, invoices, customers and return lines per country and month."""
     return business.country_monthly_sales(clean_lines_of(spark, data_dir))
@@ -128,3 +133,13 @@ SELECT Country, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, SUM(Tot
        COUNT(DISTINCT InvoiceNo) AS invoices, COUNT(DISTINCT CustomerID) AS customers,
        count_if(IsReturn) AS return_lines
 FROM clean WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_clean("""
+, i AS (SELECT DISTINCT InvoiceNo, CustomerID, Country, StockCode FROM clean WHERE NOT IsReturn AND Quantity > 0),
+n AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT InvoiceNo, CustomerID, Country FROM i)),
+p AS (SELECT StockCode, COUNT(*) AS c FROM i GROUP BY 1),
+t AS (SELECT a.StockCode AS pa, b.StockCode AS pb, COUNT(*) AS c
+      FROM i a JOIN i b USING (InvoiceNo, CustomerID, Country) WHERE a.StockCode < b.StockCode GROUP BY 1, 2)
+SELECT pa AS product_a, pb AS product_b, x.c AS baskets_a, y.c AS baskets_b, t.c AS baskets_both,
+       t.c / x.c AS confidence_ab, t.c / y.c AS confidence_ba, t.c * n / (x.c * y.c) AS lift
+FROM t JOIN p x ON x.StockCode = pa JOIN p y ON y.StockCode = pb, n WHERE 100 * t.c >= n""")

@@ -45,6 +45,11 @@ def build_training_set(spark: SparkSession, data_dir: str,
     return rows
 
 
+def feature_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order columns that give the return label away by themselves."""
+    return dataset.feature_leakage(order_features(clean_lines(tables.invoice_lines(spark, data_dir))))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of return and non-return orders overall, in train and in test."""
     return dataset.class_balance(training_rows(spark, data_dir))
@@ -275,3 +280,15 @@ FEATURE_MONTHLY_MEANS_SQL = with_clean(ORDERS_CTE + _TRAINING_CTE + """
 SELECT month, feature, AVG(value) AS mean, COUNT(value) AS non_null,
        CASE WHEN MIN(split) = MAX(split) THEN MIN(split) ELSE 'mixed' END AS split
 FROM u GROUP BY 1, 2""")
+
+FEATURE_LEAKAGE_CHECK_SQL = with_clean(ORDERS_CTE + """
+, d AS (SELECT IsReturn, CAST(COLUMNS(* EXCLUDE (InvoiceNo, CustomerID, Country, InvoiceDate, IsReturn, PrevDate)) AS DOUBLE)
+      FROM orders),
+v AS (FROM d UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE IsReturn)))),
+r AS (SELECT feature, IsReturn, x, rank() OVER w + (COUNT(*) OVER (PARTITION BY feature, round(x, 6)) - 1) / 2 AS place
+      FROM v WHERE x IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY round(x, 6))),
+s AS (SELECT feature, COUNT(*) AS n, count_if(IsReturn) AS p, SUM(place) FILTER (IsReturn) AS places FROM r GROUP BY 1),
+a AS (SELECT feature, n, CASE WHEN p > 0 AND p < n THEN (places - p * (p + 1) / 2) / (p * (n - p)) END AS auc FROM s)
+SELECT feature, COALESCE(n, 0) AS non_null, auc, COALESCE(auc >= 0.99 OR auc <= 0.01, false) AS leaks,
+       feature NOT IN ('BasketSize', 'TotalValue', 'PastOrders', 'PastReturns', 'ReturnRate') AS in_model
+FROM (SELECT DISTINCT feature FROM v) LEFT JOIN a USING (feature)""")
