@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.helpers import same_rows
-from tillroll.plans import (changes, customers, lines, quality, reports, returns, sales, scores,
+from tillroll.plans import (changes, customers, daily, lines, quality, reports, returns, sales, scores,
                             training)
 
 CASES = [
@@ -73,6 +73,7 @@ CASES = [
     ("products_bought_together", sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("cohort_retention", customers.cohort_retention, customers.COHORT_RETENTION_SQL),
     ("feature_leakage_check", training.feature_leakage_check, training.FEATURE_LEAKAGE_CHECK_SQL),
+    ("daily_feed_to_orders", daily.daily_feed_to_orders, daily.DAILY_FEED_TO_ORDERS_SQL),
     ("return_window_compliance", returns.return_window_compliance,
      returns.RETURN_WINDOW_COMPLIANCE_SQL),
     ("export_clean_lines_csv", lines.export_clean_lines_csv, lines.CLEAN_INVOICE_LINES_SQL),

@@ -38,7 +38,7 @@ INVOICES = "invoice_group"
 MONTH = "order_month"
 
 
-def _with_month(orders: DataFrame) -> DataFrame:
+def with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn(MONTH, F.coalesce(F.date_format("InvoiceDate", "yyyy-MM"), F.lit("undated")))
 
 
@@ -66,7 +66,7 @@ class OrderFeatureStore:
     def rebuild(self, invoice_lines: DataFrame) -> None:
         """Full build from raw invoice lines (replaces the store)."""
         self.lines_table.replace(self._grouped(clean_lines(invoice_lines)))
-        self.orders_table.replace(_with_month(orders_with_history(self.lines_table.read())))
+        self.orders_table.replace(with_month(orders_with_history(self.lines_table.read())))
 
     def update(self, new_lines: DataFrame) -> list[str]:
         """Add newly landed raw lines and refresh the orders they change.
@@ -106,12 +106,12 @@ class OrderFeatureStore:
             F.count(F.lit(1)).alias("_base_orders"),
             F.count_if("IsReturn").alias("_base_returns"),
             F.max("InvoiceDate").alias("_base_last")))
-        old_tail = materialize(_with_month(marked(stored).where("_tail").select(*ROLLUP_COLUMNS)))
+        old_tail = materialize(with_month(marked(stored).where("_tail").select(*ROLLUP_COLUMNS)))
         unchanged = old_tail.drop(MONTH).join(keys, ORDER_KEYS, "left_anti")
-        tail = materialize(_with_month(add_history(unchanged.unionByName(affected), base=base)))
+        tail = materialize(with_month(add_history(unchanged.unionByName(affected), base=base)))
         months = sorted(r[0] for r in old_tail.select(MONTH).union(tail.select(MONTH)).distinct().collect())
         kept = marked(self.orders_table.read(months)).where(~F.col("_tail")).select(*ORDER_COLUMNS)
-        self.orders_table.replace(_with_month(kept).unionByName(tail), months)
+        self.orders_table.replace(with_month(kept).unionByName(tail), months)
         return months
 
     def orders(self) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -75,3 +76,56 @@ class PartTable:
     def _point_to(self, number: int, schema: str, parts: list) -> None:
         (self.spark.createDataFrame([(schema, parts)], _INDEX).coalesce(1)
          .write.json(f"{self.root}/index/{number:012d}"))
+
+
+@dataclass
+class TableGroup:
+    """Several stored tables that change together.
+
+    Writes inside ``change()`` are seen there at once and by everyone else only when it
+    ends, by one new index that names the folders of all tables. A run that fails
+    midway leaves every table as it was.
+    """
+
+    spark: SparkSession
+    root: str
+    _written: dict[str, Row] | None = field(default=None, repr=False)
+
+    def table(self, name: str, part: str) -> PartTable:
+        return _GroupedTable(self.spark, self.root, part, name, self)
+
+    def _stored(self) -> PartTable:
+        return PartTable(self.spark, f"{self.root}/tables", "table")
+
+    def indexes(self) -> dict[str, Row]:
+        if self._written is not None:
+            return self._written
+        stored = self._stored()
+        return {row.table_name: row for row in stored.read().collect()} if stored.exists() else {}
+
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        before = self.indexes()
+        self._written = dict(before)
+        try:
+            yield
+            if self._written != before:
+                self._stored().replace(self.spark.createDataFrame(
+                    [("all", *row) for row in self._written.values()], f"table string, table_name string, {_INDEX}"))
+        finally:
+            self._written = None
+
+
+@dataclass
+class _GroupedTable(PartTable):
+    name: str
+    group: TableGroup
+
+    def _index(self) -> Row | None:
+        return self.group.indexes().get(self.name)
+
+    def _point_to(self, number: int, schema: str, parts: list) -> None:
+        if self.group._written is None:
+            raise ValueError("tables of a group are written inside change()")
+        self.group._written[self.name] = Row(table_name=self.name, schema=schema, parts=[
+            Row(part=part, folder=folder) for part, folder in parts])
