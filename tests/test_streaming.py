@@ -101,3 +101,23 @@ def test_changelog_compaction_keeps_current_rows(spark, scratch):
         ("c", 2, 6.0)]
     assert log.compact(spark) == 2 and log.compact(spark) == 2
     assert sorted(tuple(r) for r in log.current(spark).select("k", "p", "v").collect()) == got
+
+
+def test_partial_sums_merge_and_count_a_replayed_batch_once(spark, scratch):
+    from tillroll.streaming.changelog import PartialSums
+    log = PartialSums(os.path.join(scratch, "log"), ["k"], measures={"n": "sum", "last": "max", "r": "bool_or"})
+    schema = "k string, n bigint, last int, r boolean"
+    log.append(spark.createDataFrame([("a", 1, 5, False), ("b", 2, 1, False)], schema), 0)
+    for _ in range(2):
+        log.append(spark.createDataFrame([("a", 10, 3, True), (None, 1, 1, False)], schema), 1)
+    expected = {("a", 11, 5, True), ("b", 2, 1, False), (None, 1, 1, False)}
+    assert set(map(tuple, log.current(spark).collect())) == expected
+    assert log.compact(spark, 1) == 1
+    assert set(map(tuple, log.current(spark).collect())) == expected
+    log.append(spark.createDataFrame([("b", 5, 9, False)], schema), 2)
+    assert ("b", 7, 9, False) in set(map(tuple, log.current(spark).collect()))
+
+
+def test_streams_keep_no_state(spark, scratch):
+    out = _run_twice(spark, scratch, jobs.start_order_totals)
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))

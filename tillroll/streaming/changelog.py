@@ -72,11 +72,13 @@ class Changelog:
         return log
 
     def current(self, spark: SparkSession, where: F.Column | None = None) -> DataFrame:
-        """Latest row per key (one aggregation; ``where`` prunes partitions)."""
-        log = self._rows(spark, where)
-        values = [c for c in log.columns if c not in self.keys and c != EPOCH]
+        """One row per key (one aggregation; ``where`` prunes partitions)."""
+        return self._merged(self._rows(spark, where))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != EPOCH]
         latest = F.max_by(F.struct(*values), F.col(EPOCH))
-        return log.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+        return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
 
     def compact(self, spark: SparkSession, last: int | None = None) -> int | None:
         """Snapshot the current rows up to batch ``last`` (looked up in the log if
@@ -90,10 +92,28 @@ class Changelog:
         snap = self._latest_snapshot(spark)
         if snap is not None and snap[0] >= last:
             return snap[0]
-        rows = self._rows(spark, F.col(EPOCH) <= F.lit(int(last)))
-        values = [c for c in rows.columns if c not in self.keys and c != EPOCH]
-        latest = F.max_by(F.struct(*values), F.col(EPOCH))
-        current = rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
+        current = self._merged(self._rows(spark, F.col(EPOCH) <= F.lit(int(last))))
         folder = f"{self.snapshot_root}/{int(last)}-{uuid.uuid4().hex[:8]}"
         current.write.partitionBy(*self.partition_by).parquet(folder)
         return int(last)
+
+
+@dataclass
+class PartialSums(Changelog):
+    """A log of what every batch adds to the rows of its keys, merged on read.
+
+    ``measures`` names the function that merges each value: ``sum``, ``max`` or
+    ``bool_or``. The stream itself then keeps no state, however many keys it has seen.
+    Every batch has a folder of its own, so a replayed batch replaces what it wrote
+    before and counts once.
+    """
+
+    measures: dict[str, str] = field(default_factory=dict)
+
+    def append(self, batch: DataFrame, epoch_id: int) -> None:
+        (batch.write.mode("overwrite").partitionBy(*self.partition_by)
+         .parquet(f"{self.log_path}/{EPOCH}={int(epoch_id)}"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(
+            getattr(F, merge)(name).alias(name) for name, merge in self.measures.items()))

@@ -5,13 +5,16 @@ defaults to processing everything available and then stopping, which is
 how a scheduled catch-up run works. Each ``*_table`` function reads the
 job's result as a batch DataFrame.
 
-State: the aggregating jobs keep their state in Spark's state store
-(RocksDB when configured) keyed by order, invoice-day or customer-invoice;
-no watermark is set because late lines must still count in their day.
+State: none of the queries keeps any. The aggregating jobs store what each batch
+adds per order or invoice-day and merge these partial sums when read, so late lines
+count however late they are, and a stream that has run for years starts as fast as a
+new one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +23,7 @@ from tillroll.functions.calendar import day_of
 from tillroll.operators.cleaning import CLEAN_COLUMNS, clean_lines
 from tillroll.operators.orders import ORDER_KEYS
 from tillroll.plans.feed_store import FeedStore
-from tillroll.streaming.changelog import Changelog
+from tillroll.streaming.changelog import PartialSums
 from tillroll.streaming.sources import delivered_feed, landed_lines
 
 CATCH_UP = {"availableNow": True}
@@ -32,13 +35,14 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or CATCH_UP))
 
 
-def _appender(log: Changelog):
-    """foreachBatch function: append the batch, snapshot every few batches."""
-    def append(batch: DataFrame, epoch_id: int) -> None:
-        log.append(batch, epoch_id)
+def _store_sums(log: PartialSums, partial: Callable[[DataFrame], DataFrame]):
+    """foreachBatch function: store the batch's partial sums and a snapshot of all
+    every few batches."""
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        log.append(partial(batch), epoch_id)
         if epoch_id and epoch_id % COMPACT_EVERY == 0:
             log.compact(batch.sparkSession, epoch_id)
-    return append
+    return store
 
 
 # Clean lines -------------------------------------------------------------
@@ -65,8 +69,9 @@ def clean_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Daily sales -------------------------------------------------------------
 
-def _daily_changelog(out_dir: str) -> Changelog:
-    return Changelog(f"{out_dir}/invoice_days", ["day", "InvoiceNo"], partition_by=["day"])
+def _daily_sums(out_dir: str) -> PartialSums:
+    return PartialSums(f"{out_dir}/invoice_days", ["day", "InvoiceNo"], ["day"],
+                       {"sales": "sum", "lines": "sum", "return_lines": "sum"})
 
 
 def _daily_rollup(current: DataFrame) -> DataFrame:
@@ -82,29 +87,32 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, out_dir: str,
                       ) -> StreamingQuery:
     """Keep net sales per invoice day current as lines land.
 
-    State is one row per (day, invoice) so that distinct invoices per day
-    stay exact. After each batch the touched days are recomputed from the
-    changelog (partition-pruned by day) and overwritten in the daily table,
-    so late lines update the day they belong to.
+    Partial sums are kept per day and invoice, so that distinct invoices per day
+    stay exact. After each batch the touched days are merged again (partition-pruned
+    by day) and overwritten in the daily table, so late lines update the day they
+    belong to.
     """
     clean = clean_lines(landed_lines(spark, landing_dir, max_files))
-    per_invoice = (clean.where(F.col("InvoiceDate").isNotNull())
-                   .groupBy(day_of("InvoiceDate").alias("day"), "InvoiceNo")
-                   .agg(F.sum("TotalPrice").alias("sales"),
-                        F.count(F.lit(1)).alias("lines"),
-                        F.count_if("IsReturn").alias("return_lines")))
-    log = _daily_changelog(out_dir)
+    log = _daily_sums(out_dir)
     daily_path = f"{out_dir}/daily"
 
+    def per_invoice(batch: DataFrame) -> DataFrame:
+        return (batch.where(F.col("InvoiceDate").isNotNull())
+                .groupBy(day_of("InvoiceDate").alias("day"), "InvoiceNo")
+                .agg(F.sum("TotalPrice").alias("sales"),
+                     F.count(F.lit(1)).alias("lines"),
+                     F.count_if("IsReturn").alias("return_lines")))
+
+    store = _store_sums(log, per_invoice)
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            log.append(batch, epoch_id)
-            days = [r[0] for r in batch.select("day").distinct().collect()]
+            store(batch, epoch_id)
+            days = [r[0] for r in batch.select(day_of("InvoiceDate").alias("day")).where("day is not null")
+                    .distinct().collect()]
         finally:
             batch.unpersist()
-        if epoch_id and epoch_id % COMPACT_EVERY == 0:
-            log.compact(batch.sparkSession, epoch_id)
         if not days:
             return
         touched = log.current(batch.sparkSession, F.col("day").isin(days))
@@ -112,7 +120,7 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, out_dir: str,
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(daily_path))
 
-    writer = (per_invoice.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (clean.writeStream.foreachBatch(publish)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     return _trigger(writer, trigger).start()
 
@@ -126,37 +134,49 @@ def daily_sales_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Order totals ------------------------------------------------------------
 
-def _order_changelog(out_dir: str) -> Changelog:
-    return Changelog(f"{out_dir}/orders", ORDER_KEYS)
+def _order_sums(out_dir: str) -> PartialSums:
+    return PartialSums(f"{out_dir}/orders", ORDER_KEYS, measures={
+        "lines": "sum", "BasketSize": "sum", "TotalValue": "sum", "InvoiceDate": "max", "IsReturn": "bool_or",
+        "last_loaded_at": "max"})
 
 
-def start_order_totals(spark: SparkSession, landing_dir: str, out_dir: str,
-                       trigger: dict | None = None, max_files: int | None = None
-                       ) -> StreamingQuery:
-    """Maintain per-order basket totals as lines land (state per order)."""
-    cleaned = clean_lines(landed_lines(spark, landing_dir, max_files), keep=("loaded_at",))
-    totals = (cleaned.dropna(subset=ORDER_KEYS).groupBy(*ORDER_KEYS).agg(
+def _order_totals(lines: DataFrame) -> DataFrame:
+    return lines.dropna(subset=ORDER_KEYS).groupBy(*ORDER_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("Quantity").alias("BasketSize"),
         F.sum("TotalPrice").alias("TotalValue"),
         F.max("InvoiceDate").alias("InvoiceDate"),
         F.bool_or("IsReturn").alias("IsReturn"),
-        F.max("loaded_at").alias("last_loaded_at")))
-    log = _order_changelog(out_dir)
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(_appender(log))
+        F.max("loaded_at").alias("last_loaded_at"))
+
+
+def start_order_totals(spark: SparkSession, landing_dir: str, out_dir: str,
+                       trigger: dict | None = None, max_files: int | None = None
+                       ) -> StreamingQuery:
+    """Maintain per-order basket totals as lines land."""
+    cleaned = clean_lines(landed_lines(spark, landing_dir, max_files), keep=("loaded_at",))
+    writer = (cleaned.writeStream
+              .foreachBatch(_store_sums(_order_sums(out_dir), _order_totals))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     return _trigger(writer, trigger).start()
 
 
 def order_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _order_changelog(out_dir).current(spark)
+    return _order_sums(out_dir).current(spark)
 
 
 # Customer state ----------------------------------------------------------
 
-def _customer_changelog(out_dir: str) -> Changelog:
-    return Changelog(f"{out_dir}/customer_orders", ["CustomerID", "InvoiceNo", "Country"])
+def _customer_sums(out_dir: str) -> PartialSums:
+    return PartialSums(f"{out_dir}/customer_orders", ["CustomerID", "InvoiceNo", "Country"],
+                       measures={"has_return": "bool_or", "net_value": "sum", "last_order": "max"})
+
+
+def _customer_orders(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("CustomerID", "InvoiceNo", "Country").agg(
+        F.bool_or("IsReturn").alias("has_return"),
+        F.sum("TotalPrice").alias("net_value"),
+        F.max("InvoiceDate").alias("last_order"))
 
 
 def start_customer_state(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -164,25 +184,20 @@ def start_customer_state(spark: SparkSession, landing_dir: str, out_dir: str,
                          ) -> StreamingQuery:
     """Keep per-customer order and return counts current as lines land.
 
-    Distinct orders need one state row per (customer, invoice, country);
-    the per-customer table is their roll-up, read with
+    Partial sums are kept per customer, invoice and country, so that distinct orders
+    stay exact; the per-customer table is their roll-up, read with
     :func:`customer_state_table`.
     """
     cleaned = clean_lines(landed_lines(spark, landing_dir, max_files))
-    per_order = cleaned.groupBy("CustomerID", "InvoiceNo", "Country").agg(
-        F.bool_or("IsReturn").alias("has_return"),
-        F.sum("TotalPrice").alias("net_value"),
-        F.max("InvoiceDate").alias("last_order"))
-    log = _customer_changelog(out_dir)
-    writer = (per_order.writeStream.outputMode("update")
-              .foreachBatch(_appender(log))
+    writer = (cleaned.writeStream
+              .foreachBatch(_store_sums(_customer_sums(out_dir), _customer_orders))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     return _trigger(writer, trigger).start()
 
 
 def customer_state_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """orders, return_orders, net_value and last_order per customer."""
-    current = _customer_changelog(out_dir).current(spark)
+    current = _customer_sums(out_dir).current(spark)
     return current.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if("has_return").alias("return_orders"),
