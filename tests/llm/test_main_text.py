@@ -78,3 +78,28 @@ def test_pages_in_spark(spark, labeller):
     found = {r.page_id: r.text for r in got}
     assert len(got) == 5 and found[1] == "Head & line\nFirst part.\nSecond part."
     assert found[2] == found[3] == "" and found[4] == "\n".join(["long text " * 499 + "long text"] * 200)
+
+
+LINES = ["Bridge agreed", "The council met on Tuesday to discuss the new bridge, and most members were for it.",
+         "Work is due to begin in spring. Residents were told that the old crossing stays open until then."]
+
+
+@pytest.mark.parametrize("opening,closing", [
+    ("<div>", "</div>"), ("<table><tr><td>", "</td></tr></table>"), ('<div class="xq7">', "</div>"), ("<section>", "</section>")])
+def test_articles_without_telling_tags(labeller, opening, closing):
+    # Made-up pages.
+    article = f"{opening}<h1>{LINES[0]}</h1><p>{LINES[1]}</p><p>{LINES[2]}</p><p>{LINES[1]}</p>{closing}"
+    before = ["", "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>",
+              "<div class='cookie-notice'>We use cookies.</div>"]
+    after = ["", "<div class='comments'><h3>Comments</h3><p>I like this bridge.</p></div>", "<footer>All rights reserved</footer>"]
+    pages = [f"<title>Bridge</title><body>{a}{article}{b}" for a in before for b in after]
+    assert m.main_texts(pages, labeller) == ["\n".join([*LINES, LINES[1]])] * len(pages)
+
+
+def test_all_words_of_a_block_count():
+    one, other = ("<p>" + "word " * 50 + middle + " word" * 50 for middle in ("left", "right"))
+    assert (m.block_inputs(list(page_blocks(one))) != m.block_inputs(list(page_blocks(other)))).any()
+
+
+def test_training_on_words_that_look_like_tags():
+    assert m.train_labeller(["&lt;p&gt; &lt;/div&gt; &amp;amp; &lt;!--"], pages=40)

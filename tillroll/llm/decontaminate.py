@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import ASCII_CAPITALS, ASCII_SMALL
+from tillroll.llm.columns import ASCII_CAPITALS, ASCII_SMALL, pack, unpack
 from tillroll.llm.words import NOT_ALPHANUMERIC, WordHasher, runs
 from tillroll.sources.tables import read_table
 
@@ -141,6 +141,9 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no benchmark passage, with the columns they came with."""
-    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"))
-    return hits.where(F.size("hits.spans") == 0).select(docs.columns)
+    """The documents that hold no benchmark passage, with the columns they came with.
+
+    Null and empty texts stay, and so do repeated rows, each judged by its text.
+    """
+    hits = benchmark_hits(pack(docs), read_table(spark, data_dir, "benchmark"))
+    return unpack(hits.where(F.size("hits.spans") == 0), docs, [])

@@ -5,7 +5,10 @@ it belongs to the article. A block is shown by hashed vectors of the tags and cl
 names around it and of its words, so what came before and what follows can decide
 where the tags alone do not. The labeller is trained on pages laid out here from
 text of a bounded sample of the corpus, in the ways web pages commonly are, where
-the part that every block plays is known.
+the part that every block plays is known. Menus, notices, articles and so on are
+filled with words that the sampled pages have in such parts. Many of the pages have
+no tags or names that tell the article from the rest, so that its place, shape and
+wording have to.
 """
 
 from __future__ import annotations
@@ -13,8 +16,10 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from html import escape
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +33,8 @@ SAMPLE_PAGES = 200
 TRAINING_PAGES = 1200
 PATH_SIZE, WORD_SIZE, HIDDEN = 64, 16, 24
 INPUTS = PATH_SIZE + WORD_SIZE + 4
-# Words of a block that its vector shows, from both of its ends; the text itself is never cut.
-SHOWN_WORDS = 12
+# Words of one part that the sample needs before training pages are filled with them.
+OWN_WORDS = 30
 PAGES_AT_ONCE = 256
 
 # Opening tags of the article and of what else pages hold.
@@ -53,6 +58,9 @@ FURNITURE = {
     "comments": ['<div class="comments">', '<section id="comments">', '<ol class="comment-list">',
                  '<div class="comment">', '<section class="comments">', '<div id="disqus">', '<div class="replies">'],
 }
+# Tags of sampled pages that tell what their blocks are.
+TELLING = {"article": "article", "main": "article", "nav": "menu", "header": "header", "footer": "footer",
+           "aside": "side", "form": "form", ".ad": "advert", ".cookie": "notice", ".comments": "comments"}
 _BEFORE = ["notice", "header", "menu", "advert", "side", "form"]
 _WITHIN = ["advert", "form", "side", "comments"]
 _AFTER = ["comments", "side", "advert", "form", "notice", "menu", "footer"]
@@ -62,16 +70,34 @@ def _closing(opening: str) -> str:
     return "".join(f"</{tag}>" for tag in reversed(re.findall(r"<(\w+)", opening)))
 
 
-def laid_out_page(rng: random.Random, words: Sequence[str]) -> tuple[str, list[int]]:
-    """A page with the corpus' words and, for each of its blocks, whether it is main text."""
-    parts, labels = ["<html><head><title>", " ".join(rng.choices(words, k=6)), "</title></head><body>"], [0]
+def _untold(rng: random.Random) -> str:
+    """An opening tag that says nothing about its part."""
+    name = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 7)))
+    return rng.choice(["<div>", "<div>", "<section>", f'<div class="{name}">', f'<div id="{name}">', "<table><tr><td>",
+                       "<div><div>"])
 
-    def add(opening: str, closing: str, most: int, label: int) -> None:
-        parts.append(f"{opening}{' '.join(rng.choices(words, k=rng.randint(1, most)))}{closing}")
+
+def laid_out_page(rng: random.Random, words: Sequence[str], own: Mapping[str, Sequence[str]] | None = None,
+                  untold: float = 0.0) -> tuple[str, list[int]]:
+    """A page with the corpus' words and, for each of its blocks, whether it is main text.
+
+    ``own`` holds words by part, for those that have their own. On a share of ``untold``
+    pages, nothing but its content names the article.
+    """
+    own = own or {}
+    parts, labels = ["<html><head><title>", escape(" ".join(rng.choices(words, k=6))), "</title></head><body>"], [0]
+    plain, filling = rng.random() < untold, words
+
+    def add(opening: str, closing: str, most: int, label: int, least: int = 1) -> None:
+        text = " ".join(rng.choices(own.get("article", words) if label else filling, k=rng.randint(least, most)))
+        parts.append(f"{opening}{escape(text)}{closing}")
         labels.append(label)
 
     def furniture(kind: str) -> None:
-        opening = rng.choice(FURNITURE[kind])
+        nonlocal filling
+        filling = own.get(kind, words)
+        opening = _untold(rng) if plain and kind not in ("comments", "side") and rng.random() < 0.3 \
+            else rng.choice(FURNITURE[kind])
         parts.append(opening)
         if kind in ("menu", "header", "side", "footer") and rng.random() < 0.5:
             for _ in range(rng.randint(2, 7)):
@@ -89,7 +115,7 @@ def laid_out_page(rng: random.Random, words: Sequence[str]) -> tuple[str, list[i
 
     for kind in rng.sample(_BEFORE, rng.randint(0, 4)):
         furniture(kind)
-    opening = rng.choice(ARTICLES) if rng.random() < 0.6 else "<article>"
+    opening = _untold(rng) if plain else rng.choice(ARTICLES) if rng.random() < 0.6 else "<article>"
     parts.append(opening)
     for at in range(rng.randint(1, 14)):
         kind = rng.random()
@@ -105,7 +131,8 @@ def laid_out_page(rng: random.Random, words: Sequence[str]) -> tuple[str, list[i
         elif kind < 0.21:
             add("<table><tr><td>", "</td></tr></table>", 6, 1)
         else:
-            add(*rng.choice([("<p>", "</p>"), ("<p>", "</p>"), ("<p><b>", "<br>"), ("<div>", "</div>")]), 90, 1)
+            add(*rng.choice([("<p>", "</p>"), ("<p>", "</p>"), ("<p><b>", "<br>"), ("<div>", "</div>")]), 90, 1,
+                5 if plain else 1)
         if at and rng.random() < 0.06:
             furniture(rng.choice(_WITHIN))
     parts.append(_closing(opening))
@@ -125,6 +152,9 @@ def _place(token: str) -> int:
     return zlib.crc32(token.encode()) & 0xFFF
 
 
+_word_place = lru_cache(maxsize=1 << 16)(_place)
+
+
 @lru_cache(maxsize=1 << 14)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return _TAGS[[_place(token) for token in sorted(set(path) - {"html", "body"})]].sum(0)
@@ -136,13 +166,12 @@ def block_inputs(blocks: Sequence[Block]) -> np.ndarray:
     places, starts = [], []
     for row, block in zip(out, blocks):
         row[:PATH_SIZE] = _path_vector(block.path)
-        words = block.text[:8 * SHOWN_WORDS].split()[:SHOWN_WORDS // 2] \
-            + block.text[-8 * SHOWN_WORDS:].split()[-SHOWN_WORDS // 2:]
         starts.append(len(places))
-        places += [_place(word) for word in words]
+        places += map(_word_place, block.text.split())
         row[-4:] = len(block.text), block.linked, len(block.path) / 8, 1
-    counts = np.diff(starts, append=len(places))[:, None]
-    out[:, PATH_SIZE:-4] = np.add.reduceat(_WORDS[places], starts) / np.sqrt(counts)
+    summed = np.add.reduceat(_WORDS[places], starts)
+    # All of one length, however often a block repeats a word.
+    out[:, PATH_SIZE:-4] = summed / np.maximum(np.linalg.norm(summed, axis=1, keepdims=True), 0.25)
     out[:, -4] = np.log1p(out[:, -4]) / 4
     return out
 
@@ -238,14 +267,28 @@ def padded(pages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, real
 
 
-def train_labeller(texts: Sequence[str], pages: int = TRAINING_PAGES, seed: int = 7) -> BlockLabeller:
-    """Train on ``pages`` pages laid out from the words of ``texts``."""
+def _words_by_part(pages: Sequence[str]) -> tuple[list[str], dict[str, list[str]]]:
+    """All words of the sampled pages, and those of parts that their tags name."""
+    words, own = set(), defaultdict(list)
+    for page in pages:
+        for block in page_blocks(page):
+            found = block.text.split()
+            words.update(found)
+            # The innermost telling tag counts.
+            part = next((TELLING[token] for token in reversed(block.path) if token in TELLING), None)
+            if part:
+                own[part] += found
+    return sorted(words) or ["word"], {part: found for part, found in own.items() if len(found) >= OWN_WORDS}
+
+
+def train_labeller(sample: Sequence[str], pages: int = TRAINING_PAGES, seed: int = 7) -> BlockLabeller:
+    """Train on ``pages`` pages laid out from the words of the ``sample`` pages."""
     rng = random.Random(seed)
-    words = sorted({word for text in texts for word in text.split()}) or ["word"]
+    words, own = _words_by_part(sample)
     made = []
-    while len(made) < pages:
-        page, labels = laid_out_page(rng, words)
-        blocks = list(page_blocks(page.replace("&", "&amp;")))
+    for _ in range(pages):
+        page, labels = laid_out_page(rng, words, own if rng.random() < 0.4 else None, untold=0.35)
+        blocks = list(page_blocks(page))
         if len(blocks) == len(labels):
             made.append((block_inputs(blocks), labels))
     labeller = BlockLabeller()
@@ -293,6 +336,6 @@ def page_texts(spark: SparkSession, data_dir: str, sample_pages: int = SAMPLE_PA
     chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages)
     sample = (pages.where("html is not null").join(F.broadcast(chosen), "page_id")
               .dropDuplicates(["page_id"]).select("html").collect())
-    labeller = train_labeller([block.text for row in sample for block in page_blocks(row.html)])
+    labeller = train_labeller([row.html for row in sorted(sample, key=lambda row: row.html)])
     return pages.select("page_id", "url", main_text(F.col("html"), labeller).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))

@@ -128,4 +128,4 @@ def mixed_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), "doc_id",
                         F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("text_hash") == F.col("taken_hash"))
-    return keyed.join(taken, same).select("doc.*", "copies")
+    return keyed.dropDuplicates(["doc_id", "text_hash"]).join(taken, same).select("doc.*", "copies")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import pack, unpack
 from tillroll.llm.components import connected_components
 from tillroll.llm.words import WHITE_SPACE, WordHasher, shingles
 from tillroll.session import materialize
@@ -265,6 +266,6 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """One document of each group, the one with the smallest id, with the columns
     it came with. A row that repeats another's id and text goes as well."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.withColumn("repeat", _repeat(F.col("doc_id"), F.col("text")))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .where("repeat = 1").select(docs.columns))
+    numbered = pack(docs).withColumn("repeat", _repeat(F.col("id"), F.col("text")))
+    return unpack(numbered.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+                  .where("repeat = 1"), docs, [])

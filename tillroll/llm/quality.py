@@ -137,6 +137,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str,
               threshold: float = 0.3) -> DataFrame:
-    """The documents that score at least ``threshold``, with all their columns."""
+    """The documents that score at least ``threshold``, with all their columns.
+
+    A null text scores as an empty one; repeated rows stay or go together.
+    """
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality_score(F.col("text"), model) >= threshold)
