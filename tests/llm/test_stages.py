@@ -9,6 +9,7 @@ import corpus_pipeline
 from tillroll.llm import decontaminate, lines, mixing, near_duplicates, quality
 
 CLASHING = ["hits", "repeat", "kept_id", "id", "rest", "told", "n_words"]
+JUNK = ["$$$", "***", "click", "win!!!", "###", "%%%", "now>>>"]
 PASSAGE = "which of these ten words stands in the benchmark item once"
 
 
@@ -19,7 +20,7 @@ def corpus(spark, tmp_path_factory):
     words = [f"word{k}" for k in range(400)]
     rows = []
     for k in range(240):
-        text = " ".join(rng.choices(words, k=60)) if k % 4 else "".join(rng.choices("#$%&*!?0123456789", k=300))
+        text = " ".join(rng.choices(words, k=60)) if k % 4 else " ".join(rng.choices(JUNK, k=60))
         rows.append((k, text, f"s{k % 3}"))
     rows += [(500, rows[1][1], "s1"), (501, rows[2][1] + " " + PASSAGE, "s1"), (502, None, None), (503, "", "s0")]
     docs = spark.createDataFrame([(*r, *(f"{c}{r[0]}" for c in CLASHING)) for r in rows],
