@@ -20,14 +20,14 @@ from pyspark.taskcontext import TaskContext
 
 from tillroll.llm import tally
 from tillroll.llm.words import WordHasher, mix, text_buffer
-from tillroll.session import materialize
+from tillroll.session import delete_path, materialize
 from tillroll.sources.tables import read_table
 
 MIN_COUNT = 100
 MAX_WORDS = 5
 PHRASES = 2000
 # Words that a block collects before it is closed.
-BLOCK_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 20
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 # Dealings of a language's phrases before the last ranking.
@@ -171,14 +171,18 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT,
     since it occurs no more often than the phrase and no less than the longer one.
     """
     read = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = tally.store_blocks(read.mapInArrow(_all_words, _RELATION_TYPE))
+    spark, folder = docs.sparkSession, tally.new_folder(docs.sparkSession)
+    relation = tally.store_blocks(read.mapInArrow(_all_words, _RELATION_TYPE), folder)
     sizes = materialize(relation.groupBy("lang").agg(F.sum("words").alias("n")))
     ranges = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // (4 * tally.RANGE_KEYS)
     phrases, shorter = None, None
     for length in range(1, max_words + 1):
         asked = relation.select("block", "at", "group", "keys").mapInArrow(_ask(length, ranges), tally.ASKED_TYPE)
+        before, folder = folder, tally.new_folder(spark)
         relation = tally.store_blocks(relation.join(tally.by_block(tally.totals(asked)), "block")
-                                      .mapInArrow(_keep_frequent(length, min_count), _RELATION_TYPE))
+                                      .mapInArrow(_keep_frequent(length, min_count), _RELATION_TYPE), folder)
+        # Nothing reads the relation of the length before again.
+        delete_path(spark, before)
         groups = relation.select("lang", F.explode("groups").alias("g")).select("lang", "g.*")
         if length == 1:
             none = F.array().cast("array<bigint>")

@@ -213,7 +213,7 @@ def text_scores(docs: DataFrame, test: Column | None = None,
     blocks = tally.store_blocks(
         docs.select("doc_id", test.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
         .mapInArrow(_blocks, f"block long, training long, ids array<{id_type}>, held_out array<boolean>, "
-                             "ends binary, words binary, keys binary"))
+                             "ends binary, words binary, keys binary"), tally.new_folder(docs.sparkSession))
     grams = blocks.drop("ids", "training")
     tokens = blocks.agg(F.sum("training")).first()[0] or 0
     ranges = 1 + tokens // tally.RANGE_KEYS

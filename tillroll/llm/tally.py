@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import materialize, shared_dir
@@ -38,8 +38,13 @@ def store_rows(rows: DataFrame) -> DataFrame:
     return materialize(rows, **_FEW_ROWS)
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Store a table whose rows hold megabytes under the shared folder, in buckets
+def new_folder(spark: SparkSession) -> str:
+    """A folder for one table of blocks under the shared folder."""
+    return f"{shared_dir(spark)}/tillroll/stored/blocks-{uuid.uuid4().hex}"
+
+
+def store_blocks(blocks: DataFrame, folder: str) -> DataFrame:
+    """Store a table whose rows hold megabytes in ``folder`` (a new one), in buckets
     by ``block``: answers then come to the blocks, which stay where they are.
 
     The catalog entry that bucketing needs is dropped again; the files stay.
@@ -47,7 +52,7 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
     spark = blocks.sparkSession
     name = f"tillroll_blocks_{uuid.uuid4().hex}"
     (blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-     .option("path", f"{shared_dir(spark)}/tillroll/stored/{name}")
+     .option("path", folder)
      .options(**_FEW_ROWS).saveAsTable(name, format="parquet"))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
