@@ -27,7 +27,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 PHRASES = 2000
 # Words that a block collects before it is closed.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 # Dealings of a language's phrases before the last ranking.
@@ -174,7 +174,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT,
     spark, folder = docs.sparkSession, tally.new_folder(docs.sparkSession)
     relation = tally.store_blocks(read.mapInArrow(_all_words, _RELATION_TYPE), folder)
     sizes = materialize(relation.groupBy("lang").agg(F.sum("words").alias("n")))
-    ranges = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // (4 * tally.RANGE_KEYS)
+    ranges = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // tally.RANGE_KEYS
     phrases, shorter = None, None
     for length in range(1, max_words + 1):
         asked = relation.select("block", "at", "group", "keys").mapInArrow(_ask(length, ranges), tally.ASKED_TYPE)
