@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tillroll.llm import near_duplicates as search
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -49,6 +50,36 @@ def test_groups(spark):
     assert got == plain_groups(texts)
 
 
+def boilerplate_texts(n):
+    """Texts that share 64 of their 90 words, every tenth with a near copy of its own."""
+    rng = random.Random(n)
+    shared, texts = [f"s{k}" for k in range(64)], []
+    for k in range(n):
+        own = [f"o{rng.randrange(10 ** 6)}" for _ in range(26)]
+        texts.append(" ".join(shared + own))
+        if k % 10 == 0:
+            texts.append(" ".join(shared + own[:-3] + ["x", "y", f"z{k}"]))
+    return texts
+
+
+def test_boilerplate_is_not_compared_all_with_all(spark, monkeypatch):
+    compare, rows = search.comparisons, []
+
+    def counted(*tables):
+        found = compare(*tables)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(search, "comparisons", counted)
+    for n in (300, 1200):
+        texts = boilerplate_texts(n)
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()}
+        assert got == plain_groups(texts)
+        assert sum(not kept for _, _, kept in got.values()) == n // 10
+    assert rows[1] <= 5 * rows[0] + 100
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", "x"), (2, None, "x"),

@@ -12,6 +12,11 @@ average and in 30 or more but for one pair in two million, so:
 Links are confirmed on full shingle sets. Components need not see every link of a
 large group of copies: first every set is compared with one leader, then sets are
 compared only across the components so found, against blocks of sets at a time.
+
+Documents that share boilerplate but little else meet under many pairs. Where a pair
+brings too many components together, its sets are posted under their shingles instead,
+from rare to frequent: similar sets share one among their rarest quarter, while
+boilerplate is too frequent to be posted. So such documents are never all compared.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ SIMILARITY_PERCENT = 75
 # Sets and shingles held at once while others are compared with them.
 BLOCK_SETS = 128
 BLOCK_SHINGLES = 1_000_000
+# Sets that may be compared with all others under one coordinate pair.
+CROWDED = 128
 _MULTIPLIERS = (np.random.default_rng(20).integers(0, 2 ** 32, COORDINATES, dtype=np.uint64)
                 | np.uint64(1)).astype(np.uint32)[:, None]
 
@@ -104,6 +111,51 @@ def _postings(sets: DataFrame) -> DataFrame:
             .select("p.pair", "set_id"))
 
 
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(pair, set_id) for the shingles that similar sets can meet under: of those
+    that several of ``sets`` hold, all but the most frequent three quarters of the set.
+
+    A similar set holds three quarters of this one, so the rarest shingle of both has
+    at least that many less one behind it. Rows are ranked as they stream by, so long
+    texts need no memory."""
+    needed = F.ceil(F.col("n") * SIMILARITY_PERCENT / 100)
+    held = sets.select("set_id", needed.alias("needed"), F.explode("shingles").alias("pair"))
+    shared = held.groupBy("pair").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    frequent_first = Window.partitionBy("set_id").orderBy(F.desc("sets"), "pair")
+    return (held.join(shared, "pair").withColumn("place", F.row_number().over(frequent_first))
+            .where("place >= needed").select("pair", "set_id"))
+
+
+def _meeting_pairs(postings: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The pairs under which components meet, with the component most frequent
+    there (``main``) and the number of sets outside it (``others``)."""
+    return (postings.join(grouped, "set_id").groupBy("pair", "component").agg(F.count(F.lit(1)).alias("sets"))
+            .groupBy("pair").agg(F.max_by("component", F.struct("sets", "component")).alias("main"),
+                                 (F.sum("sets") - F.max("sets")).alias("others"))
+            .where("others > 0"))
+
+
+def _across(postings: DataFrame, grouped: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sets outside the main component of a pair, with every block they meet there."""
+    mixed = postings.join(grouped, "set_id").join(pairs, "pair")
+    places = mixed.select("pair", "leader", "part").distinct()
+    return (mixed.where("component <> main").select("pair", "set_id", "component")
+            .join(places, "pair").select("leader", "part", "set_id", "component").distinct())
+
+
+def comparisons(postings: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets to compare across components (``set_id``, ``component``), each with
+    a block (``leader``, ``part``) of ``grouped`` that may hold sets similar to it."""
+    pairs = materialize(_meeting_pairs(postings, grouped))
+    compared = _across(postings, grouped, pairs.where(F.col("others") <= CROWDED))
+    crowded = pairs.where(F.col("others") > CROWDED)
+    if crowded.isEmpty():
+        return compared
+    crowd = postings.join(crowded, "pair", "left_semi").select("set_id").distinct()
+    rare = materialize(_rare_shingles(sets.join(crowd, "set_id", "left_semi")))
+    return compared.union(_across(rare, grouped, _meeting_pairs(rare, grouped))).distinct()
+
+
 def _row_arrays(column: pa.Array) -> list[np.ndarray]:
     ends, values = column.offsets.to_numpy(), column.values.to_numpy()
     return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
@@ -212,18 +264,7 @@ def _similar_sets(docs: DataFrame, signed: DataFrame) -> DataFrame:
     grouped = materialize(placed.join(linked.join(above, "above", "left"), "set_id", "left").select(
         "set_id", "leader", "part", F.coalesce("top", "above", "set_id").alias("component")))
 
-    # Pairs of components that meet under some coordinate pair. The sets outside
-    # the component most frequent there are compared with all blocks there.
-    met = postings.join(grouped, "set_id")
-    main = (met.groupBy("pair", "component").agg(F.count(F.lit(1)).alias("sets"))
-            .groupBy("pair").agg(F.max_by("component", F.struct("sets", "component")).alias("main"),
-                                 F.count(F.lit(1)).alias("components"))
-            .where("components > 1").select("pair", "main"))
-    mixed = met.join(main, "pair")
-    places = mixed.select("pair", "leader", "part").distinct()
-    compared = (mixed.where("component <> main").select("pair", "set_id", "component")
-                .join(places, "pair").select("leader", "part", "set_id", "component").distinct())
-    compared = materialize(compared)
+    compared = materialize(comparisons(postings, grouped, stored))
     blocks = grouped.join(compared.select("leader", "part").distinct(), ["leader", "part"])
     return first.union(materialize(_links(blocks, compared, full)))
 
