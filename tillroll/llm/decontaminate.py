@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import ASCII_CAPITALS, ASCII_SMALL, pack, unpack
 from tillroll.llm.words import NOT_ALPHANUMERIC, WordHasher, runs
+from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 WINDOW = 10
-# Benchmark text sent to every task at once; a larger benchmark is searched in parts.
+# Benchmark text held at once, here and in every task; a larger benchmark takes several passes.
 PART_CHARS = 20_000_000
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SMALL = str.maketrans(ASCII_CAPITALS, ASCII_SMALL)
@@ -104,21 +106,35 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     A window is ``window`` consecutive words of an item, or the whole of a
     shorter one; items without words are never found, and items without an id
     mark words but are not listed. Whole texts are searched where they lie,
-    without a shuffle. The benchmark goes to every task in parts of about
-    ``part_chars`` characters, and documents pass one part after the other.
+    without a shuffle. A benchmark of more than ``part_chars`` characters is
+    searched in parts, one pass over the documents for each: what a part finds is
+    stored under the digest of the text before the next part is read.
     """
     sized = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     parts = 1 + int((sized.agg(F.sum(F.char_length("text"))).first()[0] or 0) // part_chars)
-    found = []
-    for part in range(parts):
+
+    def found(part: int) -> Column:
         items = sized.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        found.append(_search(F.col("text"), PassageIndex([tuple(item) for item in items], window)))
+        return _search(F.col("text"), PassageIndex([tuple(item) for item in items], window))
+
+    if parts == 1:
+        return docs.withColumn("hits", found(0))
+    digest = F.sha2("text", 256)
+    stored = [materialize(docs.select(digest.alias("digest"), found(part).alias("hits"))
+                          .where(F.size("hits.spans") > 0).dropDuplicates(["digest"]))
+              for part in range(1, parts)]
+    earlier = reduce(DataFrame.union, stored).groupBy("digest").agg(
+        F.flatten(F.collect_list("hits.spans")).alias("spans"), F.flatten(F.collect_list("hits.items")).alias("items"))
+    # All columns of the documents travel in one, so that no name clashes.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "hits")).alias("doc"),
+                       digest.alias("text_digest"), found(0).alias("last"))
 
     def joined(field: str) -> Column:
-        return F.array_distinct(F.flatten(F.transform("hits", lambda hit: hit[field]))).alias(field)
+        both = F.concat(F.col("last")[field], F.coalesce(F.col(field), F.array()))
+        return F.array_distinct(both).alias(field)
 
-    return docs.withColumn("hits", F.array(*found)).withColumn("hits", F.struct(
-        F.col("hits")[0]["n_words"].alias("n_words"), joined("spans"), joined("items")))
+    return rows.join(earlier, F.col("text_digest") == F.col("digest"), "left").select(
+        "doc.*", F.struct(F.col("last.n_words").alias("n_words"), joined("spans"), joined("items")).alias("hits"))
 
 
 def _hit_words(spans: Column) -> Column:
