@@ -17,6 +17,8 @@ Documents that share boilerplate but little else meet under many pairs. Where a
 brings too many components together, its sets are posted under their shingles instead,
 from rare to frequent: similar sets share one among their rarest quarter, while
 boilerplate is too frequent to be posted. So such documents are never all compared.
+Before that, each set there is compared with one block, which is enough for most of
+those that belong to a large group of copies but differ from their leader.
 """
 
 from __future__ import annotations
@@ -143,6 +145,28 @@ def _across(postings: DataFrame, grouped: DataFrame, pairs: DataFrame) -> DataFr
             .join(places, "pair").select("leader", "part", "set_id", "component").distinct())
 
 
+def _join_crowds(postings: DataFrame, grouped: DataFrame, full: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Compare the sets outside the main component of a crowded pair with one block
+    of that component each. Returns the links and ``grouped`` with the components
+    that sets moved to; None without crowded pairs."""
+    crowded = materialize(_meeting_pairs(postings, grouped).where(F.col("others") > CROWDED))
+    if crowded.isEmpty():
+        return None
+    mixed = postings.join(grouped, "set_id").join(crowded, "pair")
+    # The lowest leader there and its last part; sets are dealt over all its parts.
+    target = mixed.where("component = main").groupBy("pair").agg(
+        F.min(F.struct("leader", F.negative("part").alias("last"))).alias("to"))
+    compared = materialize(mixed.where("component <> main").select("pair", "set_id", "component").join(target, "pair")
+                           .select("to.leader", F.pmod(F.xxhash64("set_id"), 1 - F.col("to.last")).alias("part"),
+                                   "set_id", "component").distinct())
+    blocks = grouped.join(compared.select("leader", "part").distinct(), ["leader", "part"])
+    links = materialize(_links(blocks, compared, full))
+    moved = (links.join(grouped.select(F.col("set_id").alias("b"), F.col("component").alias("met")), "b")
+             .groupBy(F.col("a").alias("set_id")).agg(F.min("met").alias("met")))
+    return links, materialize(grouped.join(moved, "set_id", "left").select(
+        "set_id", "leader", "part", F.coalesce("met", "component").alias("component")))
+
+
 def comparisons(postings: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets to compare across components (``set_id``, ``component``), each with
     a block (``leader``, ``part``) of ``grouped`` that may hold sets similar to it."""
@@ -264,6 +288,9 @@ def _similar_sets(docs: DataFrame, signed: DataFrame) -> DataFrame:
     grouped = materialize(placed.join(linked.join(above, "above", "left"), "set_id", "left").select(
         "set_id", "leader", "part", F.coalesce("top", "above", "set_id").alias("component")))
 
+    joined = _join_crowds(postings, grouped, full)
+    if joined:
+        first, grouped = first.union(joined[0]), joined[1]
     compared = materialize(comparisons(postings, grouped, stored))
     blocks = grouped.join(compared.select("leader", "part").distinct(), ["leader", "part"])
     return first.union(materialize(_links(blocks, compared, full)))
