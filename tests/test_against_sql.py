@@ -21,6 +21,7 @@ CASES = [
     ("description_variants", reports.description_variants, reports.DESCRIPTION_VARIANTS_SQL),
     ("customer_multi_country", reports.customer_multi_country, reports.CUSTOMER_MULTI_COUNTRY_SQL),
     ("service_code_lines", reports.service_code_lines, reports.SERVICE_CODE_LINES_SQL),
+    ("return_reason_mix", reports.return_reason_mix, reports.RETURN_REASON_MIX_SQL),
     ("feed_redelivery_report", reports.feed_redelivery_report, reports.FEED_REDELIVERY_REPORT_SQL),
     ("ingest_invoice_feed", reports.ingest_invoice_feed, reports.INGEST_INVOICE_FEED_SQL),
     ("quarantine_feed_rows", reports.quarantine_feed_rows, reports.QUARANTINE_FEED_ROWS_SQL),

@@ -27,7 +27,7 @@ def is_blank(c: str | Column) -> Column:
 
 def strip_float_suffix(c: str | Column) -> Column:
     """Remove one trailing ``.0`` that a float-typed export left on an id."""
-    return F.regexp_replace(col(c), r"\.0$", "")
+    return F.regexp_replace(col(c), r"\.0\z", "")
 
 
 def customer_key(c: str | Column) -> Column:

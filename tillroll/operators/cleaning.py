@@ -8,7 +8,7 @@ customers are filled instead of dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
@@ -93,6 +93,13 @@ def clean_lines(invoice_lines: DataFrame,
     )
 
 
+def price_fault(price: str) -> Column:
+    """Why a price is not accepted: missing_price, zero_price or negative_price."""
+    return (F.when(F.col(price).isNull(), "missing_price")
+             .when(F.col(price) == 0, "zero_price")
+             .otherwise("negative_price"))
+
+
 def rejected_price_lines(invoice_lines: DataFrame) -> DataFrame:
     """Exactly the lines :func:`clean_lines` drops, with the reason and kind.
 
@@ -100,10 +107,6 @@ def rejected_price_lines(invoice_lines: DataFrame) -> DataFrame:
     prefix), adjustment (``A`` prefix), stock_adjustment (other negative
     quantity) or sale.
     """
-    price = F.col("unit_price")
-    reason = (F.when(price.isNull(), "missing_price")
-               .when(price == 0, "zero_price")
-               .otherwise("negative_price"))
     inv = F.col("invoice_no")
     kind = (F.when(inv.startswith("C"), "credit")
              .when(inv.startswith("A"), "adjustment")
@@ -111,4 +114,4 @@ def rejected_price_lines(invoice_lines: DataFrame) -> DataFrame:
              .otherwise("sale"))
     return (invoice_lines.where(lacks_positive_price("unit_price"))
             .select("line_id", "invoice_no", "stock_code", "quantity", "unit_price",
-                    "customer_id", reason.alias("reason"), kind.alias("kind")))
+                    "customer_id", price_fault("unit_price").alias("reason"), kind.alias("kind")))

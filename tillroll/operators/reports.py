@@ -1,14 +1,15 @@
 """Operational reports over raw invoice lines: late arrivals, exact
-duplicates, catalogue text variants, multi-country customers and
-service-code lines."""
+duplicates, catalogue text variants, multi-country customers,
+service-code lines and reasons of returns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_of, hours_between
 from tillroll.functions.columns import customer_key, is_blank
+from tillroll.operators.cleaning import lacks_positive_price, price_fault
 
 
 def late_arrivals(lines: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
@@ -87,3 +88,24 @@ def service_code_lines(lines: DataFrame) -> DataFrame:
         F.sum(value).alias("net_value"),
         F.count_if(F.col("unit_price") <= 0).alias("priced_le0"),
     )
+
+
+def return_reasons(lines: DataFrame) -> DataFrame:
+    """Return lines per month, kind of credit note and kind of price.
+
+    Counts every line with a credit (``C`` or ``c``) or adjustment (``A``) number
+    or a negative quantity, accepted price or not. ``share`` is a row's part of
+    all return lines of its month; undated lines form a month of their own.
+    Only the monthly counts are shuffled.
+    """
+    number = F.col("invoice_no")
+    note = (F.when(number.startswith("C"), "credit")
+             .when(number.startswith("c"), "lower_case_credit")
+             .when(number.startswith("A"), "adjustment")
+             .when(F.col("quantity") < 0, "stock_adjustment"))
+    price = F.when(lacks_positive_price("unit_price"), price_fault("unit_price")).otherwise("accepted")
+    counts = (lines.select(F.trunc(day_of("invoice_date"), "month").alias("month"), note.alias("note_kind"),
+                           price.alias("price_kind"), F.col("quantity").cast("long").alias("quantity"))
+              .where("note_kind is not null").groupBy("month", "note_kind", "price_kind")
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
+    return counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("month")))

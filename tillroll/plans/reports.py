@@ -34,6 +34,12 @@ def service_code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.service_code_lines(tables.invoice_lines(spark, data_dir))
 
 
+def return_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mix of credits, adjustments and price faults among return lines,
+    to see adjustments drift into returns."""
+    return reports.return_reasons(tables.invoice_lines(spark, data_dir))
+
+
 def feed_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files whose rows arrived more than once."""
     return feed.redelivery_report(tables.invoice_feed(spark, data_dir))
@@ -103,6 +109,18 @@ SELECT stock_code, COUNT(*) AS lines,
        SUM(quantity * unit_price) AS net_value, count_if(unit_price <= 0) AS priced_le0
 FROM invoice_lines WHERE regexp_matches(stock_code, '^[^0-9]') GROUP BY 1"""
 
+RETURN_REASON_MIX_SQL = """
+WITH r AS (
+  SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, quantity,
+    CASE left(invoice_no, 1) WHEN 'C' THEN 'credit' WHEN 'c' THEN 'lower_case_credit'
+         WHEN 'A' THEN 'adjustment' ELSE 'stock_adjustment' END AS note_kind,
+    CASE WHEN unit_price > 0 THEN 'accepted' WHEN unit_price = 0 THEN 'zero_price'
+         WHEN unit_price < 0 THEN 'negative_price' ELSE 'missing_price' END AS price_kind
+  FROM invoice_lines WHERE left(invoice_no, 1) IN ('C', 'c', 'A') OR quantity < 0)
+SELECT month, note_kind, price_kind, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY month) AS share
+FROM r GROUP BY month, note_kind, price_kind"""
+
 FEED_REDELIVERY_REPORT_SQL = """
 WITH r AS (SELECT feed_file, row_num, COUNT(*) AS c FROM invoice_feed GROUP BY 1, 2)
 SELECT feed_file, COUNT(*) AS rows, SUM(c) AS stored_rows, count_if(c > 1) AS repeated_rows,
