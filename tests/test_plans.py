@@ -68,6 +68,16 @@ def test_history_window_is_split_below_the_customer(spark, small_dir):
     assert all(s.strip() for s in specs)
 
 
+def _assert_lines_meet_before_aggregation(df):
+    above, *below = _plan(df).split("Exchange hashpartitioning")
+    assert "Aggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
+
+
+def test_order_lines_are_shuffled_once_and_not_aggregated_where_read(spark, small_dir):
+    from tillroll.operators.orders import basket_rollup
+    _assert_lines_meet_before_aggregation(basket_rollup(lines.clean_lines_of(spark, small_dir)))
+
+
 def test_return_linking_windows_use_time_buckets(spark, small_dir):
     from tillroll.plans import returns
     for job in (returns.linked_return_gaps, returns.return_within_30d_label):
