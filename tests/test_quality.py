@@ -93,3 +93,12 @@ def test_csv_round_trip_keeps_quotes_blanks_and_nulls(spark, scratch):
     write_csv(clean, f"{scratch}/csv")
     back = read_clean_csv(spark, f"{scratch}/csv")
     assert same_rows(back.collect(), clean.collect())
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch, monkeypatch):
+    from tillroll.sources import csv
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv.write_csv(spark.range(95).coalesce(1), f"{scratch}/ids")
+    files = [name for name in os.listdir(f"{scratch}/ids") if name.endswith(".csv")]
+    assert len(files) == 10
+    assert spark.read.option("header", "true").csv(f"{scratch}/ids").distinct().count() == 95

@@ -24,6 +24,9 @@ DEFAULT_NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
+# Fields may hold line breaks, so one task reads a whole file: this keeps files small.
+ROWS_PER_FILE = 250_000
+
 _CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
 
 
@@ -85,7 +88,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a headed CSV folder, replacing it.
 
     ``single_file`` is for small reports only (one writer task); large
-    tables keep their partitions and write in parallel.
+    tables keep their partitions and write in parallel, in files of at most
+    ``ROWS_PER_FILE`` rows.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
@@ -94,4 +98,5 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
+        .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
         .csv(path))
