@@ -78,6 +78,10 @@ def test_order_lines_are_shuffled_once_and_not_aggregated_where_read(spark, smal
     _assert_lines_meet_before_aggregation(basket_rollup(lines.clean_lines_of(spark, small_dir)))
 
 
+def test_repeated_lines_meet_before_they_are_counted(spark, small_dir):
+    _assert_lines_meet_before_aggregation(reports.duplicate_line_report(spark, small_dir))
+
+
 def test_return_linking_windows_use_time_buckets(spark, small_dir):
     from tillroll.plans import returns
     for job in (returns.linked_return_gaps, returns.return_within_30d_label):

@@ -27,9 +27,13 @@ def late_arrivals(lines: DataFrame, late_after_hours: float = 24.0) -> DataFrame
 
 
 def duplicate_lines(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
-    """Groups of lines equal in every column but the id (nulls equal)."""
+    """Groups of lines equal in every column but the id (nulls equal).
+
+    Equal lines are brought together before they are counted: most lines have no
+    repeat, so counting them where they are read would only fill the memory.
+    """
     keys = [c for c in lines.columns if c != id_col]
-    groups = lines.groupBy(*keys).agg(
+    groups = lines.repartition(*keys).groupBy(*keys).agg(
         F.min(id_col).alias("first_line_id"),
         F.count(F.lit(1)).alias("copies"),
     ).where(F.col("copies") >= 2)
