@@ -121,3 +121,14 @@ def test_partial_sums_merge_and_count_a_replayed_batch_once(spark, scratch):
 def test_streams_keep_no_state(spark, scratch):
     out = _run_twice(spark, scratch, jobs.start_order_totals)
     assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
+
+
+def test_a_batch_writes_one_file_for_a_day(spark, scratch):
+    from tillroll.streaming.changelog import PartialSums
+    log = PartialSums(f"{scratch}/days", ["day", "InvoiceNo"], ["day"], {"lines": "sum"})
+    rows = [(T(2011, 1, 1 + i % 2).date(), str(i), 1) for i in range(40)]
+    log.append(spark.createDataFrame(rows, "day date, InvoiceNo string, lines long").repartition(8), 0)
+    assert sorted(log.touched(spark, 0)) == ["2011-01-01", "2011-01-02"]
+    for day in log.touched(spark, 0):
+        assert sum(n.endswith(".parquet") for n in os.listdir(f"{log.log_path}/_epoch=0/day={day}")) == 1
+    assert log.current(spark).count() == 40

@@ -44,12 +44,17 @@ class Changelog:
         return f"{self.path}/snapshots"
 
     def append(self, batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn(EPOCH, F.lit(int(epoch_id))).write.mode("append")
+        (self._gathered(batch).withColumn(EPOCH, F.lit(int(epoch_id))).write.mode("append")
          .partitionBy(*self.partition_by).parquet(self.log_path))
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.log_path)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of one partition side by side, so that not every task writes a file
+        for every partition."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
         """(last batch id, folder) of the newest snapshot whose write completed."""
         best = None
@@ -94,7 +99,7 @@ class Changelog:
             return snap[0]
         current = self._merged(self._rows(spark, F.col(EPOCH) <= F.lit(int(last))))
         folder = f"{self.snapshot_root}/{int(last)}-{uuid.uuid4().hex[:8]}"
-        current.write.partitionBy(*self.partition_by).parquet(folder)
+        self._gathered(current).write.partitionBy(*self.partition_by).parquet(folder)
         return int(last)
 
 
@@ -111,9 +116,14 @@ class PartialSums(Changelog):
     measures: dict[str, str] = field(default_factory=dict)
 
     def append(self, batch: DataFrame, epoch_id: int) -> None:
-        (batch.write.mode("overwrite").partitionBy(*self.partition_by)
+        (self._gathered(batch).write.mode("overwrite").partitionBy(*self.partition_by)
          .parquet(f"{self.log_path}/{EPOCH}={int(epoch_id)}"))
 
+    def touched(self, spark: SparkSession, epoch_id: int) -> list[str]:
+        """Values of the partition column for which one batch added rows."""
+        return [name.split("=", 1)[1] for name in list_dirs(spark, f"{self.log_path}/{EPOCH}={int(epoch_id)}")
+                if "=" in name]
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(
             getattr(F, merge)(name).alias(name) for name, merge in self.measures.items()))

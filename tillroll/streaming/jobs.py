@@ -14,6 +14,7 @@ new one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,9 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, out_dir: str,
     by day) and overwritten in the daily table, so late lines update the day they
     belong to.
     """
-    clean = clean_lines(landed_lines(spark, landing_dir, max_files))
+    # Only these columns are read from the landed files.
+    clean = clean_lines(landed_lines(spark, landing_dir, max_files)).select(
+        "InvoiceNo", "InvoiceDate", "TotalPrice", "IsReturn")
     log = _daily_sums(out_dir)
     daily_path = f"{out_dir}/daily"
 
@@ -106,13 +109,8 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, out_dir: str,
     store = _store_sums(log, per_invoice)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store(batch, epoch_id)
-            days = [r[0] for r in batch.select(day_of("InvoiceDate").alias("day")).where("day is not null")
-                    .distinct().collect()]
-        finally:
-            batch.unpersist()
+        store(batch, epoch_id)
+        days = [date.fromisoformat(day) for day in log.touched(batch.sparkSession, epoch_id)]
         if not days:
             return
         touched = log.current(batch.sparkSession, F.col("day").isin(days))
