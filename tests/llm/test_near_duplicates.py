@@ -80,6 +80,14 @@ def test_boilerplate_is_not_compared_all_with_all(spark, monkeypatch):
     assert rows[1] <= 5 * rows[0] + 100
 
 
+def test_few_unwanted_texts_are_moved(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'text' as text")
+    named = docs.where("doc_id % 100 = 7").select("doc_id")
+    found = {r.doc_id for r in search.probably_named(docs, named).collect()}
+    assert set(range(7, 20_000, 100)) <= found
+    assert len(found) < 220
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", "x"), (2, None, "x"),

@@ -46,6 +46,9 @@ BLOCK_SETS = 128
 BLOCK_SHINGLES = 1_000_000
 # Sets that may be compared with all others under one coordinate pair.
 CROWDED = 128
+# Bits in the map of wanted documents, dealt over rows of 32,768 (4 KB).
+MAP_BITS = 1 << 27
+_ROW_BITS = 1 << 15
 _MULTIPLIERS = (np.random.default_rng(20).integers(0, 2 ** 32, COORDINATES, dtype=np.uint64)
                 | np.uint64(1)).astype(np.uint32)[:, None]
 
@@ -243,6 +246,18 @@ def _links(blocks: DataFrame, compared: DataFrame, sets: DataFrame) -> DataFrame
             .mapInArrow(_link_blocks, "a long, b long"))
 
 
+def probably_named(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``named``, and few others.
+
+    Ids are looked up by hash in a bitmap of at most 16 MB that every task holds, so
+    no text is shuffled to find that it isn't wanted."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    row, bit = F.floor(place / _ROW_BITS), place % _ROW_BITS
+    bitmap = named.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), 1)), 16, 10).cast("long")
+    return docs.join(F.broadcast(bitmap), (row == F.col("row")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+
+
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     found = connected_components(links).withColumnRenamed("node", "set_id")
     return nodes.join(found, "set_id", "left").withColumn(
@@ -258,8 +273,8 @@ def _similar_sets(docs: DataFrame, signed: DataFrame) -> DataFrame:
     nodes = postings.select("set_id").distinct().join(sets, "set_id")
     # The texts of candidates are read again, since keeping the sets of all
     # documents would take more room than the documents themselves.
-    texts = docs.select("doc_id", "text").join(
-        nodes.select(F.col("holder").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    holders = materialize(nodes.select(F.col("holder").alias("doc_id")).distinct())
+    texts = probably_named(docs.select("doc_id", "text"), holders).join(holders, "doc_id", "left_semi")
     shingled = (texts.select(_from_text(_shingled, "set_id: long, shingles: array<long>").alias("s")).select("s.*")
                 .dropDuplicates(["set_id"]).join(nodes.select("set_id", "signature", "n"), "set_id"))
     stored = materialize(shingled)
