@@ -9,6 +9,7 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.feed import quarantined_feed_rows, valid_feed_lines
 from tillroll.operators.orders import ORDER_COLUMNS, order_features
 from tillroll.plans.daily import DailyStore
+from tillroll.session import list_dirs
 from tillroll.sources import tables
 
 
@@ -47,3 +48,12 @@ def test_deliveries_in_parts_end_in_the_same_table(spark, inputs, expected, scra
     assert {name: (t.schema, t.parts) for name, t in store.group.indexes().items()} == kept
     assert same_rows(store.quarantine.read().collect(), quarantined_feed_rows(feed).collect())
     assert same_rows(store.orphan_changes.read().collect(), orphan_changes(changes, lines).collect())
+
+
+def test_opening_a_store_writes_its_lines_once(spark, inputs, scratch):
+    store = DailyStore(spark, scratch)
+    store.run(*inputs)
+    written = [folder for folder in list_dirs(spark, f"{scratch}/data")
+               if any(part.startswith("invoice_group=") for part in list_dirs(spark, f"{scratch}/data/{folder}"))]
+    # The corrected lines and the delivered ones.
+    assert len(written) == 2

@@ -86,9 +86,19 @@ class DailyStore(OrderFeatureStore):
     def _stored(self, lines: DataFrame) -> DataFrame:
         return self._grouped(lines.withColumn("InvoiceNo", F.col("invoice_no"))).select(*STORED_COLUMNS, INVOICES)
 
-    def _open(self, invoice_lines: DataFrame) -> None:
-        self.lines_table.replace(self._stored(invoice_lines.withColumns({
-            "feed_file": F.lit(None).cast("string"), "row_num": F.lit(None).cast("long"), "deleted": F.lit(False)})))
+    def _merged(self, lines: DataFrame, summary: DataFrame) -> DataFrame:
+        """Lines with their corrections; deleted ones stay, marked."""
+        return self._stored(lines.join(summary, "line_id", "left").withColumns({
+            "quantity": F.coalesce("_quantity", "quantity"), "unit_price": F.coalesce("_unit_price", "unit_price"),
+            "deleted": F.col("deleted") | F.coalesce("_deleted", F.lit(False))}))
+
+    def _open(self, invoice_lines: DataFrame, changes: DataFrame) -> None:
+        """Store the first lines with their corrections already in them, so that they
+        are written once."""
+        self.lines_table.replace(self._merged(invoice_lines.withColumns({
+            "feed_file": F.lit(None).cast("string"), "row_num": F.lit(None).cast("long"), "deleted": F.lit(False)}),
+            change_summary(changes)))
+        self._note_orphans(changes, self.lines_table.read())
 
     def _correct(self, changes: DataFrame) -> DataFrame:
         """Apply corrections; returns the orders whose lines they alter."""
@@ -101,10 +111,7 @@ class DailyStore(OrderFeatureStore):
         keys = materialize(_order_keys(known.join(summary, "line_id").where(F.coalesce(alters, F.lit(False)))).distinct())
         groups = self._groups(keys)
         if groups:
-            merged = self.lines_table.read(groups).join(summary, "line_id", "left").withColumns({
-                "quantity": F.coalesce("_quantity", "quantity"), "unit_price": F.coalesce("_unit_price", "unit_price"),
-                "deleted": F.col("deleted") | F.coalesce("_deleted", F.lit(False))})
-            self.lines_table.replace(self._stored(merged), groups)
+            self.lines_table.replace(self._merged(self.lines_table.read(groups), summary), groups)
         return keys
 
     def _note_orphans(self, changes: DataFrame, known: DataFrame) -> None:
@@ -138,13 +145,12 @@ class DailyStore(OrderFeatureStore):
         """Take in one delivery. ``invoice_lines`` are the opening lines, read only
         while the store is empty."""
         with self.group.change():
-            opening = not self.lines_table.exists()
-            if opening:
-                self._open(invoice_lines)
-            keys = materialize(self._correct(changes).union(self._deliver(feed)).distinct())
-            if opening:
+            if not self.lines_table.exists():
+                self._open(invoice_lines, changes)
+                self._deliver(feed)
                 self.orders_table.replace(with_month(orders_with_history(clean_lines(self.lines()))))
                 return
+            keys = materialize(self._correct(changes).union(self._deliver(feed)).distinct())
             groups = self._groups(keys)
             if groups:
                 current = self.lines_table.read(groups).where("not deleted")
