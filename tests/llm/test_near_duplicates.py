@@ -88,6 +88,25 @@ def test_few_unwanted_texts_are_moved(spark):
     assert len(found) < 220
 
 
+def test_few_unwanted_sets_are_compared_or_moved(spark, monkeypatch):
+    """Only the sets of the rows to link, and few others, take part in the join."""
+    look_up, left = search.probably_named, []
+
+    def counted(*args):
+        found = look_up(*args)
+        left.append(found.count())
+        return found
+
+    monkeypatch.setattr(search, "probably_named", counted)
+    sets = spark.range(20_000).selectExpr("id as set_id", "array_repeat(cast(id % 2 as int), 64) as signature",
+                                          "array(id % 2) as shingles")
+    rows = spark.createDataFrame([(4, 0, 4, 4), (4, 0, 6, 6), (4, 0, 7, 7)],
+                                 "leader long, part long, set_id long, component long")
+    links = search._links(rows.where("set_id = 4"), rows.where("set_id > 4"), sets).collect()
+    assert [tuple(r) for r in links] == [(6, 4)]
+    assert len(left) == 1 and 3 <= left[0] < 23
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", "x"), (2, None, "x"),

@@ -179,7 +179,10 @@ def comparisons(postings: DataFrame, grouped: DataFrame, sets: DataFrame) -> Dat
     if crowded.isEmpty():
         return compared
     crowd = postings.join(crowded, "pair", "left_semi").select("set_id").distinct()
-    rare = materialize(_rare_shingles(sets.join(crowd, "set_id", "left_semi")))
+    # Stored, since the shingles are read twice.
+    wanted = materialize(probably_named(sets.select("set_id", "n", "shingles"), crowd, "set_id")
+                         .join(crowd, "set_id", "left_semi"))
+    rare = materialize(_rare_shingles(wanted))
     return compared.union(_across(rare, grouped, _meeting_pairs(rare, grouped))).distinct()
 
 
@@ -240,22 +243,21 @@ def _links(blocks: DataFrame, compared: DataFrame, sets: DataFrame) -> DataFrame
     same ``leader`` and ``part``; both have ``set_id`` and ``component``."""
     columns = ["leader", "part", "set_id", "component"]
     rows = (blocks.select(*columns, F.lit(False).alias("compared"))
-            .union(compared.select(*columns, F.lit(True).alias("compared")))
-            .join(sets, "set_id"))
-    return (rows.repartition("leader", "part").sortWithinPartitions("leader", "part", "compared")
+            .union(compared.select(*columns, F.lit(True).alias("compared"))))
+    return (rows.join(probably_named(sets, rows, "set_id"), "set_id").repartition("leader", "part").sortWithinPartitions("leader", "part", "compared")
             .mapInArrow(_link_blocks, "a long, b long"))
 
 
-def probably_named(docs: DataFrame, named: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``named``, and few others.
+def probably_named(rows: DataFrame, named: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is in ``named``, and few others.
 
     Ids are looked up by hash in a bitmap of at most 16 MB that every task holds, so
-    no text is shuffled to find that it isn't wanted."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    no text or set is shuffled to find that it isn't wanted."""
+    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
     row, bit = F.floor(place / _ROW_BITS), place % _ROW_BITS
     bitmap = named.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), 1)), 16, 10).cast("long")
-    return docs.join(F.broadcast(bitmap), (row == F.col("row")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+    return rows.join(F.broadcast(bitmap), (row == F.col("row")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
