@@ -1,9 +1,10 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tillroll.operators import model
 from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.dataset import MODEL_FEATURES, training_set
+from tillroll.operators.dataset import MODEL_FEATURES, NUMERIC_FEATURES, training_set
 from tillroll.operators.orders import order_features
 from tillroll.sources import tables
 
@@ -47,6 +48,35 @@ def test_split_counts(spark, fitted, scratch):
     assert sum(r.splits for r in top) <= 35
 
 
+def test_training_rows_are_spread_over_all_cores(spark, monkeypatch):
+    """Rows that lie in one partition are boosted in equal parts, none of them lost."""
+    rows = spark.range(0, 1000, 1, 1).select(
+        F.lit("France").alias("Country"), *[F.col("id").alias(c) for c in NUMERIC_FEATURES],
+        (F.col("id") % 2).cast("int").alias("label"))
+    sizes, fit = [], GBTClassifier.fit
+
+    def watched(self, data):
+        sizes.extend(r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, data)
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched)
+    model.fit_return_model(rows, "label", model.BoostingParams(trees=1, max_depth=2))
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 1000 and max(sizes) - min(sizes) <= 1
+
+
+def test_input_state_reads_no_lines(spark, scratch):
+    """The state of the lines follows from their files; this one, made up for the test, holds no table."""
+    from tillroll.plans.training import _input_state
+    with open(f"{scratch}/invoice_lines.parquet", "w") as f:
+        f.write("no table")
+    before = _input_state(spark, scratch)
+    assert _input_state(spark, scratch) == before
+    with open(f"{scratch}/invoice_lines.parquet", "a") as f:
+        f.write(", but longer")
+    assert _input_state(spark, scratch) != before
+
+
 def test_classifier_job_holds_out_and_scores_consistently(spark, data_root):
     from tillroll.operators.evaluation import roc_auc
     from tillroll.plans import training
